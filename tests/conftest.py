@@ -29,3 +29,11 @@ def sf_dir():
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables next to the scale folders")
+    return path
