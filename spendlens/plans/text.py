@@ -120,3 +120,26 @@ def tag_messages(spark: SparkSession, base_dir: str) -> DataFrame:
         is_writing_task("text").alias("is_writing_task"),
         is_doc_question("text").alias("is_doc_question"),
         command_region("text").alias("command"))
+
+
+# One or more blank lines end a section.
+SECTION_BREAK = r"\n[ \t]*\n(?:[ \t]*\n)*"
+
+
+def sections_of(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per non-empty section of each document: its number, header line and content.
+
+    A section's first line is its header and the lines after it its content.
+    The split runs inside each row, so no document is gathered or regrouped.
+    """
+    parts = F.filter(F.split(F.col(text_col), SECTION_BREAK, -1), lambda s: F.trim(s) != "")
+    exploded = documents.select(id_col, F.posexplode(parts).alias("section_no", "_section"))
+    lines = F.split(F.col("_section"), "\n", -1)
+    return exploded.select(
+        id_col, "section_no", F.get(lines, 0).alias("header"),
+        F.array_join(F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0))), "\n").alias("content"))
+
+
+def sectionize_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document split into sections at blank lines, each with its header and content."""
+    return sections_of(Tables(spark, base_dir).documents.select("doc_id", "text"))
