@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -135,3 +135,25 @@ def scan_files_by_mtime(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = Tables(spark, base_dir).report_lines
     chosen = files_by_mtime(lines, dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1), newest_only=True)
     return chosen.select("source_key", "file_id", "file_name", "modified_at", "line_no", "line")
+
+
+def fill_section_dates_of(lines: DataFrame) -> DataFrame:
+    """Label lines of each file with the last date seen above them in its first column.
+
+    The first cell of a line is either a date or a label; dates are carried
+    down within a file in line order and the date lines themselves dropped.
+    The window is per file, so a file's lines meet in one task and the files
+    spread over the cluster.
+    """
+    cells = (reports.distinct_lines(lines).where(~reports.is_blank("line"))
+             .select("source_key", "file_id", F.col("line_no").cast("int").alias("line_no"),
+                     reports.first_cell("line").alias("label")))
+    dated = cells.withColumn("_d", reports.report_date(F.col("label")))
+    w = Window.partitionBy("file_id").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    carried = dated.withColumn("date", F.last("_d", ignorenulls=True).over(w))
+    return carried.where(F.col("_d").isNull()).select("source_key", "file_id", "line_no", "label", "date")
+
+
+def fill_section_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Banner, header and total lines of landed reports, each with the last report date above it."""
+    return fill_section_dates_of(Tables(spark, base_dir).report_lines)

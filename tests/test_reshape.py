@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from spendlens.plans import reshape
 from spendlens.sources import api, reports
 from spendlens.tables import Tables
@@ -60,3 +62,21 @@ def test_positional_cells_follow_header(spark, tiny_dir):
         named = dict(zip([h or "" for h in header], values))
         for col in ["Date", "Placement", "Impressions", "Clicks", "Spend", "Video Completions"]:
             assert r[col] == named.get(col)
+
+
+def test_section_dates_carry_down(spark, tiny_dir):
+    t = Tables(spark, tiny_dir)
+    cells = (reports.distinct_lines(t.report_lines).where(~reports.is_blank("line"))
+             .select("file_id", F.col("line_no").cast("int").alias("line_no"),
+                     reports.report_date(reports.first_cell("line")).alias("d"))
+             .collect())
+    want = {}
+    last = {}
+    for r in sorted(cells, key=lambda r: (r.file_id, r.line_no)):
+        if r.d is not None:
+            last[r.file_id] = r.d
+        else:
+            want[(r.file_id, r.line_no)] = last.get(r.file_id)
+    got = {(r.file_id, r.line_no): r.date for r in reshape.fill_section_dates(spark, tiny_dir).collect()}
+    assert got == want
+    assert any(v is not None for v in got.values())
