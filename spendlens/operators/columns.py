@@ -108,7 +108,9 @@ def filter_with_fallback(df: DataFrame, column: str, literals: list[str], group:
 def filter_report_rows(df: DataFrame, required: list[str], positive: str | None = None,
                        allow: tuple[str, list[str]] | None = None) -> DataFrame:
     """Drop rows with a null in ``required``, a zero or null ``positive`` metric, or outside an allow-list."""
-    out = df.dropna("any", subset=required) if required else df
+    out = df
+    for c in required:
+        out = out.where(F.col(c).isNotNull())
     if positive:
         out = out.where(F.coalesce(F.col(positive), F.lit(0.0)) != 0)
     if allow:

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import bounded_side, materialize
 from ..tables import Tables
 from .warehouse import dimension_rows, prepare_export, with_surrogate_ids
 
@@ -63,8 +64,9 @@ def _daily_pulls(delivery: DataFrame) -> DataFrame:
 def apply_changeset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily totals of each source's earlier pulls, upserted with the totals of its latest pull."""
     d = Tables(spark, base_dir).ad_delivery
-    latest = d.groupBy("source_key").agg(F.max("pull_id").alias("_latest"))
-    daily = _daily_pulls(d).join(latest, "source_key")
+    latest = bounded_side(d.groupBy("source_key").agg(F.max("pull_id").alias("_latest")))
+    # Both sides of the change set come from the per-pull totals: aggregate once, read twice.
+    daily = materialize(_daily_pulls(d).join(latest, "source_key"))
     key = ["source_key", "day", "placement"]
     earlier = (daily.where(F.col("pull_id") < F.col("_latest"))
                .groupBy(*key).agg(*[F.sum(m).alias(m) for m in ["impressions", "clicks", "net_cost"]]))
