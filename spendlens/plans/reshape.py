@@ -157,3 +157,23 @@ def fill_section_dates_of(lines: DataFrame) -> DataFrame:
 def fill_section_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Banner, header and total lines of landed reports, each with the last report date above it."""
     return fill_section_dates_of(Tables(spark, base_dir).report_lines)
+
+
+def widen_array(df: DataFrame, column: str, prefix: str, field: str | None = None) -> DataFrame:
+    """One column per array position, ``prefix_1`` to ``prefix_n``, with n the longest array.
+
+    The width comes from one global aggregate (a single number reaches the
+    driver), so no element is cut off; shorter, empty and null arrays fill
+    with nulls.  ``field`` picks one field of struct elements.
+    """
+    width = df.agg(F.max(F.size(F.coalesce(F.col(column), F.array())))).first()[0] or 0
+    arr = F.col(column) if field is None else F.transform(F.col(column), lambda e: e.getField(field))
+    return df.withColumns({f"{prefix}_{i + 1}": F.get(arr, i) for i in range(width)}).drop(column)
+
+
+def widen_asset_arrays(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Title observations with their publisher, developer and genre lists spread over numbered columns."""
+    o = Tables(spark, base_dir).title_observations.select("obs_id", "publishers", "developers", "genres")
+    o = widen_array(o, "publishers", "publisher")
+    o = widen_array(o, "developers", "developer")
+    return widen_array(o, "genres", "genre", field="description")
