@@ -79,6 +79,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared folder as Parquet and read it back.
+
+    Cuts lineage like a checkpoint, and lets a join on a hot key see a plain
+    table, so that adaptive execution can split its partitions.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_max_rows(spark: SparkSession) -> int:
     value = spark.conf.get(BROADCAST_MAX_ROWS_CONF, None)
     return int(value) if value is not None else DEFAULT_BROADCAST_MAX_ROWS
