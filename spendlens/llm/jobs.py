@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..tables import read_table
-from . import exact_copies, packing, personal_data, quality, secrets, spans, subwords
+from . import archives, exact_copies, near_documents, packing, paragraphs, personal_data, quality, secrets, spans, subwords
 
 
 def vocabulary(name: str) -> str:
@@ -65,3 +65,23 @@ def secrets_report(spark: SparkSession, base_dir: str) -> DataFrame:
     all_spans = F.col("secret_spans")
     return found.select("doc_id", *(spans.count_of(all_spans, r.kind).alias(f"n_{r.kind}") for r in secrets.RULES),
                         spans.digest(all_spans).alias("base_sha256"), spans.listed(all_spans).alias("spans"))
+
+
+def archive_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pages written as web archives and read back: digest, record type and what a revisit refers to."""
+    path = scratch_path(spark, "archives")
+    archives.write_archives(read_table(spark, base_dir, "pages"), path)
+    digest = F.coalesce(archives.base32(F.sha1("payload")), F.regexp_replace("payload_digest", "^sha1:", ""))
+    return archives.read_archives(spark, path).select(
+        archives.page_of_record(F.col("record_id")).alias("page_id"), "payload_bytes", digest.alias("payload_digest"),
+        "record_type", archives.page_of_record(F.col("refers_to")).alias("refers_to"))
+
+
+def near_document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near copies."""
+    return near_documents.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The paragraphs that recur in the documents, and which of them to remove."""
+    return paragraphs.repeated_paragraphs(read_table(spark, base_dir, "documents"))
