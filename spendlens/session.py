@@ -90,6 +90,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """``table``, marked for broadcast if its rows hold at most ``max_bytes``.
+
+    The bytes are measured on the rows written as JSON, which is more than they
+    take in a join, so hand over a stored table.  Above the bound a join shuffles.
+    """
+    held = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(table) if (held or 0) <= max_bytes else table
+
+
 def broadcast_max_rows(spark: SparkSession) -> int:
     value = spark.conf.get(BROADCAST_MAX_ROWS_CONF, None)
     return int(value) if value is not None else DEFAULT_BROADCAST_MAX_ROWS
