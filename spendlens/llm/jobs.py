@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..tables import read_table
-from . import archives, exact_copies, near_documents, packing, paragraphs, personal_data, quality, secrets, spans, subwords
+from . import archives, exact_copies, near_documents, near_vectors, packing, paragraphs, personal_data, quality, secrets, spans, subwords
 
 
 def vocabulary(name: str) -> str:
@@ -85,3 +85,8 @@ def near_document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The paragraphs that recur in the documents, and which of them to remove."""
     return paragraphs.repeated_paragraphs(read_table(spark, base_dir, "documents"))
+
+
+def near_vector_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector with the number of near vectors of its label and the smallest id among them."""
+    return near_vectors.near_vectors(read_table(spark, base_dir, "embeddings"))
