@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.components import connected_components
-from ..session import scratch_path, stored
+from ..session import broadcast_if_small, scratch_path, stored
 
 WORDS = 5
 SIMILAR_PERCENT = 75
@@ -117,7 +117,9 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     side = lambda name: sets.select(F.col("item").alias(name), F.col("shingles").alias(f"of_{name}"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     union = F.size("of_a") + F.size("of_b") - shared
-    return stored(edges.join(side("a"), "a").join(side("b"), "b").where(100 * shared >= percent * union).select("a", "b"), "links")
+    # The narrow edges travel to the members' sets; only the result is shuffled, to meet the other ends.
+    narrow = broadcast_if_small(stored(edges.select("a", "b"), "edges"))
+    return stored(side("b").join(narrow, "b").join(side("a"), "a").where(100 * shared >= percent * union).select("a", "b"), "links")
 
 
 def _apart(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -152,6 +154,7 @@ def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILA
                    .union(met.select(F.col("item"), F.col("high"))).where("a < b").distinct(), "candidates")
 
     needed = edges.select(F.col("a").alias("item")).union(edges.select("b")).distinct()
+    needed = broadcast_if_small(stored(needed, "needed"))
     sets = stored(signed.select("item", "text").join(needed, "item", "left_semi")
                   .select("item", _full_set("text").alias("shingles")), "shingles")
     links = _confirmed(edges.groupBy("b").agg(F.min("a").alias("a")), sets, percent)
