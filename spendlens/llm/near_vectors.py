@@ -45,8 +45,8 @@ def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
     rows = [np.asarray(v, float) for v in drawn["embedding"].to_pylist()]
     widths = [len(v) for v in rows]
     width = max(set(widths), key=widths.count, default=0)
-    units = np.array([v / np.linalg.norm(v) for v in rows if len(v) == width]).reshape(-1, width)
-    return units
+    usual = [v / np.linalg.norm(v) for v in rows if len(v) == width]
+    return np.array(usual).reshape(len(usual), width)
 
 
 def _nearest(pivots: np.ndarray, nearest: int):
