@@ -16,6 +16,7 @@ throughout, however many texts have them.
 from __future__ import annotations
 
 from functools import cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,22 +43,30 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_hashes(text: str | None) -> np.ndarray:
-    """The distinct shingles of a text as sorted 64-bit hashes.
+def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The sets of many texts: sorted 64-bit hashes of distinct shingles, one text after another, and where each begins.
 
     A to Z count as lower case; words are separated by ASCII white space.  A text
     of fewer than five words is one shingle, one without words has none.
     """
-    words = (text or "").encode("utf-8", "replace").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    width = min(WORDS, len(words))
-    runs = len(words) - width + 1
-    total = np.full(runs, width, np.uint64)
-    for i in range(width):
-        total += _mixed(hashes[i:i + runs] + _WEIGHTS[i]) * _WEIGHTS[i]
-    return np.unique(_mixed(total))
+    words = [(text or "").encode("utf-8", "replace").lower().split() for text in texts]
+    counts = np.fromiter(map(len, words), np.int64, len(words))
+    runs = np.where(counts >= WORDS, counts - WORDS + 1, np.minimum(counts, 1))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, counts.sum())
+    owner = np.repeat(np.arange(len(words)), runs)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs)
+    first = np.repeat(np.cumsum(counts) - counts, runs) + within
+    width = np.minimum(counts, WORDS)[owner]
+    total = width.astype(np.uint64)
+    for i in range(WORDS):
+        there = width > i
+        total[there] += _mixed(hashes[first[there] + i] + _WEIGHTS[i]) * _WEIGHTS[i]
+    total = _mixed(total)
+    order = np.lexsort((total, owner))
+    owner, total = owner[order], total[order]
+    fresh = np.ones(len(total), bool)
+    fresh[1:] = (total[1:] != total[:-1]) | (owner[1:] != owner[:-1])
+    return total[fresh], np.concatenate([[0], np.cumsum(np.bincount(owner[fresh], minlength=len(words)))]).astype(np.int32)
 
 
 @cache
@@ -66,50 +75,67 @@ def _borrowed(bins: int) -> np.ndarray:
     return (_mixed(np.arange(64 * bins, dtype=np.uint64) + np.uint64(1)) % np.uint64(bins)).astype(int).reshape(64, bins)
 
 
-def signature(hashes: np.ndarray, bins: int) -> np.ndarray:
-    """The smallest hash of each bin; ``bins`` is a power of two."""
-    bin_of = (hashes >> np.uint64(65 - bins.bit_length())).astype(int)
-    filled, first = np.unique(bin_of, return_index=True)
-    found, full = np.zeros(bins, np.uint64), np.zeros(bins, bool)
-    found[filled], full[filled] = hashes[first], True
-    empty, turn = np.flatnonzero(~full), 0
-    while len(empty) and turn < 64:
-        source = _borrowed(bins)[turn][empty]
+def signatures(hashes: np.ndarray, begins: np.ndarray, bins: int) -> np.ndarray:
+    """The smallest hash of each bin, one row per set; ``bins`` is a power of two."""
+    sizes = np.diff(begins)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    place = owner * bins + (hashes >> np.uint64(65 - bins.bit_length())).astype(int)
+    filled, smallest = np.unique(place, return_index=True)
+    found, full = np.zeros(len(sizes) * bins, np.uint64), np.zeros(len(sizes) * bins, bool)
+    found[filled], full[filled] = hashes[smallest], True
+    empty = np.flatnonzero(~full & np.repeat(sizes > 0, bins))
+    for turn in _borrowed(bins):
+        source = empty - empty % bins + turn[empty % bins]
         hit = full[source]
         found[empty[hit]] = found[source[hit]]
-        empty, turn = empty[~hit], turn + 1
-    found[empty] = hashes[0]  # nearly all bins are empty: every such text borrows its smallest hash
-    return found
+        empty = empty[~hit]
+    found[empty] = hashes[begins[empty // bins]]  # nearly all bins are empty: they borrow the smallest hash
+    return found.reshape(len(sizes), bins)
 
 
-def band_keys(hashes: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One bucket key per band of ``rows`` bins."""
+def band_keys(hashes: np.ndarray, begins: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """For each set, one bucket key per band of ``rows`` bins."""
     bins = 1 << (bands * rows - 1).bit_length()
-    parts = signature(hashes, bins)[:bands * rows].reshape(bands, rows)
-    key = np.arange(1, bands + 1, dtype=np.uint64)
+    parts = signatures(hashes, begins, bins)[:, :bands * rows].reshape(-1, bands, rows)
+    key = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(parts), 1))
     for i in range(rows):
-        key = _mixed(key * _WEIGHTS[0] + parts[:, i])
+        key = _mixed(key * _WEIGHTS[0] + parts[:, :, i])
     return key.view(np.int64)
 
 
+def _portions(texts: pa.Array):
+    """The texts in lists of about a megabyte, so that memory doesn't grow with a batch."""
+    portion, held = [], 0
+    for text in texts:
+        portion.append(text.as_py())
+        held += len(portion[-1] or "")
+        if held >= 1 << 20 or len(portion) >= 4096:
+            yield portion
+            portion, held = [], 0
+    if portion or not len(texts):
+        yield portion
+
+
 def _signer(bands: int, rows: int):
     @F.arrow_udf(SIGNED)
     def signed(texts: pa.Array) -> pa.Array:
-        sizes, keys, buckets = [], [], []
-        for text in texts:
-            hashes = shingle_hashes(text.as_py())
-            sizes.append(len(hashes))
-            keys.append(xxhash.xxh128_digest(hashes.tobytes()) if len(hashes) else None)
-            buckets.append(band_keys(hashes, bands, rows) if len(hashes) else np.empty(0, np.int64))
-        return pa.StructArray.from_arrays(
-            [pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))], SIGNED.names)
+        parts = []
+        for portion in _portions(texts):
+            hashes, begins = shingle_sets(portion)
+            sizes = np.diff(begins).astype(np.int64)
+            keys = [xxhash.xxh128_digest(hashes[a:b]) if b > a else None for a, b in pairwise(begins)]
+            buckets = pa.ListArray.from_arrays(
+                np.arange(0, (len(sizes) + 1) * bands, bands, dtype=np.int32), band_keys(hashes, begins, bands, rows).ravel())
+            parts.append(pa.StructArray.from_arrays([pa.array(sizes), pa.array(keys, pa.binary()), buckets], SIGNED.names))
+        return pa.concat_arrays(parts)
 
     return signed
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _full_set(texts: pa.Array) -> pa.Array:
-    return pa.array([shingle_hashes(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+    found = [shingle_sets(portion) for portion in _portions(texts)]
+    return pa.concat_arrays([pa.ListArray.from_arrays(begins, hashes.view(np.int64)) for hashes, begins in found])
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
