@@ -105,7 +105,8 @@ def pacing_projection(spark: SparkSession, base_dir: str, as_of: dt.date = AS_OF
     days_needed = F.ceil((F.col("budget") - F.col("spend")) / F.col("rate"))
     yesterday = F.lit(as_of - dt.timedelta(days=1))
     horizon = F.lit(as_of + dt.timedelta(days=365))
-    projected = F.when(F.col("rate") > 0, F.date_add(yesterday, days_needed.cast("int")))
+    # A tiny rate needs more days than a date can count; two years are beyond the horizon anyway.
+    projected = F.when((F.col("rate") > 0) & (days_needed < 730), F.date_add(yesterday, days_needed.cast("int")))
     j = j.withColumn("_proj", projected)
     status = (F.when(F.col("budget") <= 0, "No Planned")
               .when(F.col("spend") / F.col("budget") > 1.5, "Over Delivered")

@@ -121,9 +121,9 @@ def double_counting_of(enriched: DataFrame) -> DataFrame:
     doubled = (pos.groupBy("vendor", "metric", "placement", "day")
                .agg(F.count_distinct("source_key").alias("_n"), F.collect_set("source_key").alias("_s"))
                .where(F.col("_n") >= 2))
-    found = (doubled.groupBy("vendor", "metric")
-             .agg(F.count_distinct("placement").alias("placements"),
-                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("_s")))).alias("sources")))
+    # One row per source, so that what is gathered is bounded by the number of sources.
+    found = (doubled.withColumn("_source", F.explode("_s")).groupBy("vendor", "metric")
+             .agg(F.count_distinct("placement").alias("placements"), F.array_sort(F.collect_set("_source")).alias("sources")))
     widest = (pos.groupBy("vendor", "metric", "source_key")
               .agg(F.count_distinct("placement").alias("_per_source"))
               .groupBy("vendor", "metric").agg(F.max("_per_source").alias("_widest")))
@@ -137,8 +137,8 @@ def double_counting_of(enriched: DataFrame) -> DataFrame:
 def resolve_double_counting_of(enriched: DataFrame, source_specs: DataFrame) -> DataFrame:
     """Repairs for doubly counted metrics: which source gives the metric up and how.
 
-    A metric counted twice is taken from manual files first, then from ad
-    servers, and only while another source still reports it.  When every
+    Exactly one source keeps each metric of a placement-day: a platform before an
+    ad server before a manual file, then the first by name.  When every
     placement of the vendor is doubled ('All') the source's metric is unmapped,
     otherwise the doubled placement-days are zeroed.
     """
@@ -148,10 +148,8 @@ def resolve_double_counting_of(enriched: DataFrame, source_specs: DataFrame) ->
     rank = (F.when(F.col("source_type") == "manual", 1)
             .when(F.col("source_type") == "adserver", 2).otherwise(3))
     ranked = pos.join(F.broadcast(types), "source_key", "left").withColumn("_rank", rank)
-    w = Window.partitionBy("vendor", "metric", "placement", "day")
-    cells = (ranked.withColumn("_n", F.size(F.collect_set("source_key").over(w)))
-             .withColumn("_best", F.min("_rank").over(w))
-             .where((F.col("_n") >= 2) & (F.col("_rank") == F.col("_best")) & (F.col("_rank") < 3)))
+    w = Window.partitionBy("vendor", "metric", "placement", "day").orderBy(F.desc("_rank"), "source_key")
+    cells = ranked.withColumn("_place", F.row_number().over(w)).where("_place > 1")
     per_source = (cells.groupBy("source_key", "vendor", "metric")
                   .agg(F.count_distinct("placement").alias("placements"),
                        F.count("*").alias("placement_days")))

@@ -1,8 +1,7 @@
 WITH labelled AS (
   SELECT source_key, pull_id, day, placement,
-         CASE WHEN contains(n, 'sem') OR contains(n, 'googlesem') OR contains(n, 'google sem') OR contains(n, 'search')
-                THEN 'search'
-              WHEN contains(n, 'video') OR contains(n, 'youtube') OR contains(n, 'yt') THEN 'video' END AS channel
+         CASE WHEN regexp_matches(n, '(^|[^a-z0-9])(search|sem)([^a-z0-9]|$)') THEN 'search'
+              WHEN regexp_matches(n, '(^|[^a-z0-9])(ctv|stream|video)([^a-z0-9]|$)') THEN 'video' END AS channel
   FROM (SELECT *, coalesce(lower(concat_ws(' ', string_split(placement, '_')[1], string_split(placement, '_')[2])), '') AS n
         FROM ad_delivery WHERE starts_with(source_key, 'API_')))
 SELECT l.source_key, pull_id, day, placement, channel, coalesce(m.mixed, false) AS mixed

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.messages import command_region, intent_label, is_doc_question, is_request, is_writing_task
+from ..functions.messages import asks_for_usage, asks_for_writing, intent_label, leading_command, reports_or_wishes
 from ..operators import search as s
 from ..session import materialize
 from ..tables import Tables
@@ -116,10 +116,10 @@ def tag_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     conv = Tables(spark, base_dir).conversations
     return conv.where(F.col("role") == "user").select(
         "conv_id", F.col("turn").cast("long").alias("turn"),
-        is_request("text").alias("is_request"),
-        is_writing_task("text").alias("is_writing_task"),
-        is_doc_question("text").alias("is_doc_question"),
-        command_region("text").alias("command"))
+        reports_or_wishes("text").alias("is_request"),
+        asks_for_writing("text").alias("is_writing_task"),
+        asks_for_usage("text").alias("is_doc_question"),
+        leading_command("text").alias("command"))
 
 
 # One or more blank lines end a section.

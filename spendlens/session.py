@@ -14,9 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bound below which a measured side of a join is broadcast.
-BROADCAST_MAX_ROWS_CONF = "spendlens.broadcast.maxRows"
-DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+# Bytes up to which a measured side of a join is broadcast.
+BROADCAST_MAX_BYTES_CONF = "spendlens.broadcast.maxBytes"
+DEFAULT_BROADCAST_MAX_BYTES = 64 << 20
 
 CLUSTER_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -90,7 +90,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+def broadcast_if_small(table: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
     """``table``, marked for broadcast if its rows hold at most ``max_bytes``.
 
     The bytes are measured on the rows written as JSON, which is more than they
@@ -100,21 +100,11 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = 64 << 20) -> DataFrame
     return F.broadcast(table) if (held or 0) <= max_bytes else table
 
 
-def broadcast_max_rows(spark: SparkSession) -> int:
-    value = spark.conf.get(BROADCAST_MAX_ROWS_CONF, None)
-    return int(value) if value is not None else DEFAULT_BROADCAST_MAX_ROWS
+def bounded_side(small: DataFrame) -> DataFrame:
+    """A dimension-sized side of a join: computed once, measured, and broadcast if it is small.
 
-
-def bounded_side(small: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Materialize a side of a join, measure it, and broadcast it if it is small.
-
-    The broadcast is decided on the measured row count, never on a guess; a
-    side above the bound is returned as is and joined by shuffle, where
+    Above the bound (``spendlens.broadcast.maxBytes``) the join shuffles, and
     adaptive execution splits skewed keys.
     """
-    spark = small.sparkSession
-    bound = broadcast_max_rows(spark) if max_rows is None else max_rows
-    fixed = materialize(small)
-    if fixed.count() <= bound:
-        return F.broadcast(fixed)
-    return fixed
+    bound = small.sparkSession.conf.get(BROADCAST_MAX_BYTES_CONF, None)
+    return broadcast_if_small(materialize(small), int(bound) if bound else DEFAULT_BROADCAST_MAX_BYTES)
