@@ -149,5 +149,5 @@ def test_archives_round_trip_and_pushed_filters(spark, tmp_path):
         assert (r.record_type, r.refers_to) == (("response", None) if last == i else ("revisit", f"<urn:page:{last}>"))
         assert (bytes(r.payload) if r.payload is not None else None) == (payload if last == i else None)
     revisits = archives.read_archives(spark, path, payload=False).where("record_type = 'revisit' and target_uri like 'http://a.example/3%'")
-    assert "Filter" not in revisits._jdf.queryExecution().executedPlan().toString()
+    assert "Filter (" not in revisits._jdf.queryExecution().executedPlan().toString()
     assert [r.target_uri for r in revisits.collect()] == ["http://a.example/3%20x"]
