@@ -4,8 +4,8 @@ The vocabulary is one of lower-cased words whose last symbol carries an
 end-of-word mark.  A pair of neighbouring symbols that occurs inside no
 vocabulary entry can never be merged across, so it marks a certain cut: a word
 is cut at all such pairs, the fragments are merged independently, and their ids
-are concatenated.  Words and fragments recur, so each task keeps the ids of
-those it met lately.
+are concatenated.  Words recur, so each task keeps the ids of those it met
+lately.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ REMEMBERED = 400_000
 #: Control characters that ``str.split`` takes for white space and the vocabulary's rules for symbols.
 _CONTROL = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile("[^\\S\x1c-\x1f]+")
+#: Symbols up to which a fragment is merged by looking through all its pairs; longer ones keep a heap.
+SHORT = 64
 
 
 class _Memory(dict):
@@ -57,8 +59,11 @@ class SubwordCoder:
         self.joined = {pair for token in self.ids for pair in self._pairs(token)}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         rules = Tokenizer.from_file(path)
-        self.normalize, self.words = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        self.fragments = _Memory(self._merge)
+        self.normalize, self.split_words = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
+        # The vocabulary's own rule for words, as it reads for lower-cased ASCII.
+        rule = stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.ascii_words = re.compile(rule.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII).findall
+        self.words = _Memory(self._encode_word)
         self.chunks = _Memory(self._encode_chunk)
 
     def _symbols(self, word: str) -> list[str]:
@@ -68,8 +73,24 @@ class SubwordCoder:
         symbols = self._symbols(token.removesuffix(self.end)) if token.endswith(self.end) and token != self.end else token
         return zip(symbols, symbols[1:])
 
-    def _merge(self, fragment: tuple[str, ...]) -> tuple[int, ...]:
+    def _merge(self, fragment: list[str]) -> tuple[int, ...]:
         """Ids of one fragment: the lowest-ranked, then leftmost neighbouring pair merges first."""
+        return self._merge_short(fragment) if len(fragment) <= SHORT else self._merge_long(fragment)
+
+    def _merge_short(self, fragment: list[str]) -> tuple[int, ...]:
+        parts, rank, never = list(fragment), self.ranks.get, len(self.ranks)
+        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
+        while ranks and (least := min(ranks)) < never:
+            i = ranks.index(least)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), never)
+        return tuple([self.ids[p] for p in parts])
+
+    def _merge_long(self, fragment: list[str]) -> tuple[int, ...]:
         parts, n = list(fragment), len(fragment)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         rank_at = lambda i: self.ranks.get((parts[i], parts[after[i]])) if i >= 0 and after[i] < n else None
@@ -88,16 +109,26 @@ class SubwordCoder:
                     heapq.heappush(waiting, (rank, j))
         return tuple(self.ids[p] for p in parts if p is not None)
 
+    def _encode_word(self, word: str) -> tuple[int, ...]:
+        symbols = self._symbols(word)
+        if self.joined.issuperset(zip(symbols, symbols[1:])):
+            return self._merge(symbols)
+        ids, start = [], 0
+        for i, pair in enumerate(zip(symbols, symbols[1:]), 1):
+            if pair not in self.joined:
+                ids += self._merge(symbols[start:i])
+                start = i
+        return (*ids, *self._merge(symbols[start:]))
+
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of a stretch without white space."""
-        ids: list[int] = []
-        for word, _ in self.words(self.normalize(chunk)):
-            symbols, start = self._symbols(word), 0
-            for i in range(1, len(symbols) + 1):
-                if i == len(symbols) or (symbols[i - 1], symbols[i]) not in self.joined:
-                    ids += self.fragments[tuple(symbols[start:i])]
-                    start = i
-        return tuple(ids)
+        if chunk.isascii() and chunk.isprintable():
+            words = self.ascii_words(chunk.lower())
+        else:
+            words = [word for word, _ in self.split_words(self.normalize(chunk))]
+        if len(words) == 1:
+            return self.words[words[0]]
+        return tuple(chain.from_iterable(map(self.words.__getitem__, words)))
 
     def encode(self, text: str | None) -> np.ndarray:
         ids = []
@@ -131,7 +162,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, text: str = "text", output: s
         ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([*found, np.empty(0, np.int32)]))
 
-    return docs.withColumn(output, encoded(F.col(text)))
+    # Called non-deterministic so that Spark encodes once, however many columns are derived from the ids.
+    return docs.withColumn(output, encoded.asNondeterministic()(F.col(text)))
 
 
 def decode_texts(docs: DataFrame, vocabulary: str, ids: str = "token_ids", output: str = "decoded") -> DataFrame:
