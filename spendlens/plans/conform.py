@@ -52,9 +52,6 @@ DICTIONARY_SCHEMA = {
 }
 LEGACY_DICTIONARY_NAMES = {"placement": "placement_name"}
 
-# Upper bound on the rows of the fixed recode rule table read as configuration.
-MAX_PATTERN_RULES = 10_000
-
 
 def build_placement_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full placement name rebuilt from each dictionary row's dimension columns."""
@@ -223,11 +220,8 @@ def apply_constants(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _pattern_rules(t: Tables, kind: str) -> list[dict]:
-    rules = t.recode_rules.where(F.col("function") == kind)
-    rows = rules.limit(MAX_PATTERN_RULES + 1).collect()
-    if len(rows) > MAX_PATTERN_RULES:
-        raise ValueError(f"more than {MAX_PATTERN_RULES} {kind} rules; they are configuration, not data")
-    return [r.asDict() for r in rows]
+    """The rules of one kind. The rule table is configuration, whose size doesn't depend on the data."""
+    return [r.asDict() for r in t.recode_rules.where(F.col("function") == kind).collect()]
 
 
 TRANSLATED_COLUMNS = ["campaign", "vendor", "environment", "targeting", "creative", "package",

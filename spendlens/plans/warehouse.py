@@ -61,18 +61,18 @@ def dimension_rows(export: DataFrame) -> DataFrame:
     return campaigns.unionByName(vendors).unionByName(placements)
 
 
+def key_digest(*key: str) -> Column:
+    """The digest of a key; a null differs from every text."""
+    return F.md5(F.to_json(F.struct(*key)))
+
+
 def with_surrogate_ids(dims: DataFrame, id_col: str = "id") -> DataFrame:
-    """A stable 64-bit id per (level, name), hashed from the natural key.
+    """A stable id per (level, name): 128 bits hashed from the natural key, as hexadecimal text.
 
-    Hashing keeps ids stable across loads without a sequence; a collision
-    (two names with one id in a level) is detected and stops the load.
+    Hashing keeps ids stable across loads without a sequence, and at this width
+    billions of names don't collide.
     """
-    ided = dims.withColumn(id_col, F.xxhash64("level", F.coalesce("name", F.lit("\u0000null"))))
-    clashes = (ided.groupBy("level", id_col).agg(F.count_distinct(F.coalesce("name", F.lit(""))).alias("n"))
-               .where(F.col("n") > 1).limit(1).count())
-    if clashes:
-        raise ValueError("surrogate id collision; widen the id or add a salt")
-    return ided
+    return dims.withColumn(id_col, key_digest("level", "name"))
 
 
 def upload_record(rows: DataFrame, loaded_at: dt.datetime, name_col: str = "campaign") -> DataFrame:
@@ -179,6 +179,8 @@ def load_warehouse(spark: SparkSession, base_dir: str, out_dir: str,
 
     Each table is merged by natural key into a new snapshot folder; the
     returned counts are the inserted, updated and deleted rows per table.
+    Upload records and dimension rows are never deleted, since events of other
+    batches refer to them.  An event keeps the batch that last changed it.
     """
     export = prepare_export(spark, base_dir)
     batch = upload_record(export, loaded_at)
@@ -190,17 +192,18 @@ def load_warehouse(spark: SparkSession, base_dir: str, out_dir: str,
     for lvl, frame in ids.items():
         events = events.join(frame, events[lvl].eqNullSafe(frame[lvl]), "left").drop(frame[lvl])
     events = events.select(
-        F.xxhash64("day", "placement", "source_key", F.lit(batch_id)).alias("event_id"),
-        F.lit(batch_id).alias("batch_id"), "day", "source_key", "campaign_id", "vendor_id", "placement_id",
-        *EXPORT_METRICS)
+        key_digest("day", "placement", "source_key").alias("event_id"), "day", "source_key", "campaign_id",
+        "vendor_id", "placement_id", *EXPORT_METRICS)
     counts: dict[str, int] = {}
+    # Per table: rows, natural key, compared columns, columns that are written but not compared, and the
+    # scope within which vanished rows are deleted (without one, none are).
     plan = {
-        "upload": (batch, ["batch_id"], ["name", "first_day", "last_day", "rows", "uploaded_at"], None),
-        "dimension": (dims, ["level", "name"], ["id", "campaign", "vendor"], None),
+        "upload": (batch, ["batch_id"], ["name", "first_day", "last_day", "rows", "uploaded_at"], [], None),
+        "dimension": (dims, ["level", "name"], ["id", "campaign", "vendor"], [], None),
         "event": (events, ["day", "placement_id", "source_key"],
-                  ["event_id", "batch_id", "campaign_id", "vendor_id"] + EXPORT_METRICS, ["source_key"]),
+                  ["event_id", "campaign_id", "vendor_id"] + EXPORT_METRICS, ["batch_id"], ["source_key"]),
     }
-    for table, (rows, keys, values, scope) in plan.items():
+    for table, (rows, keys, values, stamps, scope) in plan.items():
         folder = f"{out_dir}/{table}"
         done = vt.versions(spark, folder)
         stored = vt.latest(spark, folder)
@@ -208,10 +211,16 @@ def load_warehouse(spark: SparkSession, base_dir: str, out_dir: str,
             changes = rows.select(*keys, *values).withColumn("action", F.lit("insert"))
         else:
             changes = diff_by_key(stored, rows, keys, values, scope=scope)
+        actions = ["insert", "update", "delete"] if scope else ["insert", "update"]
+        changes = changes.where(F.col("action").isin(actions))
+        for stamp in stamps:
+            changes = changes.withColumn(stamp, F.lit(batch_id))
         changes = changes.persist()
         for action in ["insert", "update", "delete"]:
             counts[f"{table}_{action}"] = changes.where(F.col("action") == action).count()
-        snapshot = rows.select(*keys, *values) if stored is None else next_snapshot(stored, changes, keys, values)
+        columns = values + stamps
+        snapshot = (changes.select(*keys, *columns) if stored is None
+                    else next_snapshot(stored, changes, keys, columns))
         vt.write_version(snapshot, folder, done[-1] + 1 if done else 0)
         changes.unpersist()
     return counts

@@ -1,8 +1,10 @@
 """Warehouse merge: change sets by natural key and repeatable loads."""
 
+import datetime as dt
 import tempfile
 
 from spendlens.plans import warehouse
+from spendlens.streaming import tables
 
 
 def test_change_set_inserts_updates_and_deletes_within_scope(spark):
@@ -29,3 +31,34 @@ def test_second_load_changes_nothing(spark, tiny_dir):
     assert first["event_insert"] == warehouse.prepare_export(spark, tiny_dir).count()
     second = warehouse.load_warehouse(spark, tiny_dir, out)
     assert all(v == 0 for v in second.values()), second
+
+
+def test_later_load_keeps_uploads_and_unchanged_events(spark, tiny_dir):
+    out = tempfile.mkdtemp(prefix="spendlens-warehouse-")
+    warehouse.load_warehouse(spark, tiny_dir, out, dt.datetime(2024, 7, 1))
+    batches = tables.latest(spark, f"{out}/event").select("batch_id").distinct().collect()
+    later = warehouse.load_warehouse(spark, tiny_dir, out, dt.datetime(2024, 7, 2))
+    assert later.pop("upload_insert") == 1
+    assert all(v == 0 for v in later.values()), later
+    assert tables.latest(spark, f"{out}/upload").count() == 2
+    assert tables.latest(spark, f"{out}/event").select("batch_id").distinct().collect() == batches
+
+
+def test_partial_load_leaves_other_sources_alone(spark, tiny_dir, monkeypatch):
+    out = tempfile.mkdtemp(prefix="spendlens-warehouse-")
+    whole = warehouse.prepare_export(spark, tiny_dir).persist()
+    monkeypatch.setattr(warehouse, "prepare_export", lambda *_: whole)
+    warehouse.load_warehouse(spark, tiny_dir, out)
+    gone = whole.where("placement is not null and day is not null").first()
+    part = whole.where((whole["source_key"] == gone.source_key)
+                       & ~(whole["placement"].eqNullSafe(gone.placement) & whole["day"].eqNullSafe(gone.day)))
+    monkeypatch.setattr(warehouse, "prepare_export", lambda *_: part)
+    counts = warehouse.load_warehouse(spark, tiny_dir, out, dt.datetime(2024, 7, 2))
+    assert (counts["event_delete"], counts["dimension_delete"], counts["upload_delete"]) == (1, 0, 0)
+    assert tables.latest(spark, f"{out}/event").count() == whole.count() - 1
+
+
+def test_ids_tell_a_missing_name_from_any_text(spark):
+    dims = spark.createDataFrame([("vendor", None), ("vendor", ""), ("vendor", "null"), ("campaign", "null")],
+                                 "level string, name string")
+    assert len({r.id for r in warehouse.with_surrogate_ids(dims).collect()}) == 4
