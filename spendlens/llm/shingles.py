@@ -6,11 +6,13 @@ its smallest, and an empty bin borrows from a full one that is picked by hashing
 the bin's number, alike for all texts (optimal densification).  Bands of the
 signature are buckets.
 
-In each bucket the members are compared with its first and its last member
-only, so the candidates grow with the members, not with their pairs.  Every
-candidate is confirmed on the full sets, in two turns: first one for each text,
-then those whose ends are still in different groups.  Equal sets are one member
-throughout, however many texts have them.
+Every two members of a bucket are compared, unless links found before already
+join them.  So that few pairs remain, the members meet first with the centre of
+their bucket: the one that shares buckets with the most others, as an original
+does among its edited copies.  All pairs that are still apart are then compared
+by their signatures, in blocks dealt to many tasks, and those that can be similar
+on their full sets.  Equal sets are one member throughout, however many texts
+have them.
 """
 
 from __future__ import annotations
@@ -30,10 +32,13 @@ from ..session import broadcast_if_small, scratch_path, stored
 
 WORDS = 5
 SIMILAR_PERCENT = 75
+#: Members of a bucket that one task compares with as many others.
+BLOCK_ROWS = 4000
 _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 SIGNED = T.StructType([
     T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()),
-    T.StructField("buckets", T.ArrayType(T.LongType()))])
+    T.StructField("buckets", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
+_PAIRS = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -93,10 +98,9 @@ def signatures(hashes: np.ndarray, begins: np.ndarray, bins: int) -> np.ndarray:
     return found.reshape(len(sizes), bins)
 
 
-def band_keys(hashes: np.ndarray, begins: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """For each set, one bucket key per band of ``rows`` bins."""
-    bins = 1 << (bands * rows - 1).bit_length()
-    parts = signatures(hashes, begins, bins)[:, :bands * rows].reshape(-1, bands, rows)
+def band_keys(signed: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """For each signature, one bucket key per band of ``rows`` bins."""
+    parts = signed[:, :bands * rows].reshape(-1, bands, rows)
     key = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(parts), 1))
     for i in range(rows):
         key = _mixed(key * _WEIGHTS[0] + parts[:, :, i])
@@ -117,6 +121,8 @@ def _portions(texts: pa.Array):
 
 
 def _signer(bands: int, rows: int):
+    bins = 1 << (bands * rows - 1).bit_length()
+
     @F.arrow_udf(SIGNED)
     def signed(texts: pa.Array) -> pa.Array:
         parts = []
@@ -124,9 +130,11 @@ def _signer(bands: int, rows: int):
             hashes, begins = shingle_sets(portion)
             sizes = np.diff(begins).astype(np.int64)
             keys = [xxhash.xxh128_digest(hashes[a:b]) if b > a else None for a, b in pairwise(begins)]
+            found = signatures(hashes, begins, bins)
             buckets = pa.ListArray.from_arrays(
-                np.arange(0, (len(sizes) + 1) * bands, bands, dtype=np.int32), band_keys(hashes, begins, bands, rows).ravel())
-            parts.append(pa.StructArray.from_arrays([pa.array(sizes), pa.array(keys, pa.binary()), buckets], SIGNED.names))
+                np.arange(0, (len(sizes) + 1) * bands, bands, dtype=np.int32), band_keys(found, bands, rows).ravel())
+            sketches = pa.array([row.tobytes() for row in found.astype(np.uint8)], pa.binary())  # the low byte of each bin
+            parts.append(pa.StructArray.from_arrays([pa.array(sizes), pa.array(keys, pa.binary()), buckets, sketches], SIGNED.names))
         return pa.concat_arrays(parts)
 
     return signed
@@ -148,14 +156,90 @@ def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return stored(side("b").join(narrow, "b").join(side("a"), "a").where(100 * shared >= percent * union).select("a", "b"), "links")
 
 
-def _apart(edges: DataFrame, groups: DataFrame) -> DataFrame:
-    """The edges whose ends are in different groups."""
-    side = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
-    return (edges.join(side("a"), "a", "left").join(side("b"), "b", "left")
-            .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their ``group``, of the buckets that have more than one, and the number ``n`` of members there."""
+    known = stored(members.join(groups, F.col("item") == F.col("node"), "left")
+                   .withColumn("group", F.coalesce("component", "item")).drop("node", "component"), "members")
+    mixed = (known.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+             .where("low < high").select("bucket", "n"))
+    return stored(known.join(stored(mixed, "mixed-buckets"), "bucket"), "apart")
+
+
+def _stars(members: DataFrame) -> DataFrame:
+    """(item, centre, weight) for each member and the heaviest of its bucket."""
+    centres = members.groupBy("bucket").agg(F.max(F.struct("weight", "item")).alias("top"))
+    return (members.join(stored(centres, "centres"), "bucket").where(F.col("item") != F.col("top.item"))
+            .select("item", F.col("top.item").alias("centre"), "top.weight"))
 
 
-def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILAR_PERCENT) -> DataFrame:
+def _edges(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("item", "centre").alias("a"), F.greatest("item", "centre").alias("b")).distinct()
+
+
+def _possible(percent: int):
+    """Pairs of different groups that can be similar, by their sizes and signatures.
+
+    The share of equal bins of a similar pair lies near its similarity.  A pair is
+    passed over if the share is five standard deviations below ``percent``, with
+    half of the bins or shingles counted as independent; sets of few shingles never are.
+    """
+    least = percent / 100
+
+    def compared(batches):
+        """Rows come sorted by bucket, tile and block; one tile is held at a time."""
+        def finish(table: pa.Table):
+            item, group, size, block = (table[c].to_numpy() for c in ("item", "group", "size", "block"))
+            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(item), -1)
+            needed = least - 5 * np.sqrt(least * (1 - least) / (np.minimum(size, sketch.shape[1]) / 2))
+            second = int(np.searchsorted(block, block[-1])) if block[0] != block[-1] else 0
+            for i in range(second or len(item) - 1):
+                others = slice(second or i + 1, None)
+                fit = (group[others] != group[i]) & (np.minimum(size[others], size[i]) >= least * np.maximum(size[others], size[i]) - 1e-6)
+                at = np.flatnonzero(fit) + others.start
+                at = at[(sketch[at] == sketch[i]).mean(axis=1) >= np.minimum(needed[at], needed[i])]
+                if len(at):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(item[at], item[i])), pa.array(np.maximum(item[at], item[i]))], _PAIRS.names)
+
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = pa.concat_tables([held, table]).combine_chunks() if held else table
+            names = np.stack([table[c].to_numpy() for c in ("bucket", "tile")], axis=1)
+            cuts = [0, *(np.flatnonzero((names[1:] != names[:-1]).any(axis=1)) + 1)]
+            for begin, end in pairwise(cuts):
+                yield from finish(table.slice(begin, end - begin))
+            held = table.slice(cuts[-1])
+        if held:
+            yield from finish(held)
+
+    return compared
+
+
+def _remaining(members: DataFrame, sketches: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """(a, b) for all pairs of different groups in a bucket that can be similar."""
+    dealt = (members.withColumn("blocks", F.ceil(F.col("n") / block_rows).cast("int"))
+             .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("tile", F.least("block", "other").cast("long") * F.col("blocks") + F.greatest("block", "other")))
+    return (dealt.join(sketches, "item").repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "block")
+            .select("bucket", "tile", "block", "item", "group", "size", "sketch").mapInArrow(_possible(percent), _PAIRS).distinct())
+
+
+def _groups(members: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, block_rows: int) -> DataFrame:
+    """(node, component) of the items that similar pairs within buckets connect; ``members`` has (item, size, weight, bucket)."""
+    # At first each text meets only the heaviest of its centres, which joins most groups of copies.
+    best = _stars(members).groupBy("item").agg(F.max(F.struct("weight", "centre"))["centre"].alias("centre"))
+    links = _confirmed(_edges(best), sets, percent)
+    groups = stored(connected_components(links), "groups")
+    for candidates in (lambda apart: _edges(_stars(apart)), lambda apart: _remaining(apart, sketches, percent, block_rows)):
+        found = _confirmed(candidates(_apart(members, groups)), sets, percent)
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = stored(connected_components(links), "groups")
+    return groups
+
+
+def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILAR_PERCENT, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``texts`` without ``text``, with ``n_shingles`` and ``group``.
 
     Texts whose sets overlap by ``percent`` or more are linked; ``group`` is a
@@ -173,19 +257,17 @@ def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILA
 
     sets_of = stored(signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("item").alias("first")), "sets")
     firsts = sets_of.select(F.col("first").alias("item"))
-    members = stored(signed.select("item", "buckets").join(firsts, "item").select("item", F.explode("buckets").alias("bucket")), "members")
-    ends = stored(members.groupBy("bucket").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high"), "ends")
-    met = members.join(ends, "bucket")
-    edges = stored(met.select(F.col("low").alias("a"), F.col("item").alias("b"))
-                   .union(met.select(F.col("item"), F.col("high"))).where("a < b").distinct(), "candidates")
-
-    needed = edges.select(F.col("a").alias("item")).union(edges.select("b")).distinct()
-    needed = broadcast_if_small(stored(needed, "needed"))
+    spread = stored(signed.select("item", F.col("n_shingles").alias("size"), "buckets").join(firsts, "item")
+                    .select("item", "size", F.explode("buckets").alias("bucket")), "buckets")
+    shared = stored(spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
+    met = stored(spread.join(shared, "bucket"), "met")
+    weights = stored(met.groupBy("item").agg(F.sum("n").alias("weight")), "weights")
+    members = stored(met.drop("n").join(weights, "item"), "members")
+
+    needed = broadcast_if_small(weights.select("item"))
     sets = stored(signed.select("item", "text").join(needed, "item", "left_semi")
                   .select("item", _full_set("text").alias("shingles")), "shingles")
-    links = _confirmed(edges.groupBy("b").agg(F.min("a").alias("a")), sets, percent)
-    more = _confirmed(_apart(edges, stored(connected_components(links), "groups")), sets, percent)
-    groups = stored(connected_components(links.union(more)), "groups")
+    groups = _groups(members, signed.select("item", "sketch"), sets, percent, block_rows)
     grouped = stored(sets_of.join(groups, F.col("first") == F.col("node"), "left")
                      .select("set_key", F.coalesce("component", "first").alias("group")), "set-groups")
     return signed.select(*carried, "n_shingles", "set_key").join(grouped, "set_key", "left").drop("set_key")

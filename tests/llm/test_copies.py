@@ -9,7 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from spendlens.llm import archives, exact_copies, near_documents, near_vectors, paragraphs
+from spendlens.llm import archives, exact_copies, near_documents, near_vectors, paragraphs, shingles as shingled
 
 DOCS = "doc_id long, text string, kept string, item int"
 
@@ -60,6 +60,34 @@ def test_near_documents_equal_brute_force(spark):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(label.values()))
 
 
+def test_edited_copies_that_are_near_their_original_only(spark):
+    """Made-up words: each copy overlaps the original by 0.85, and most other copies by less than 0.75."""
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(404)]
+    texts = []
+    for n in range(200):
+        copy = list(base)
+        for place in draw.sample(range(5, 395, 6), 7):
+            copy[place] = f"edit{n}-{place}"
+        texts.append(" ".join(copy))
+    texts.insert(120, " ".join(base))
+    sets = [shingles(t) for t in texts]
+    overlap = lambda a, b: len(a & b) / len(a | b)
+    assert all(overlap(s, sets[120]) > 0.8 for s in sets)
+    assert np.mean([overlap(a, b) < 0.75 for a, b in combinations(sets, 2)]) > 0.8
+    docs = spark.createDataFrame([(i, t, "k", 1) for i, t in enumerate(texts)], DOCS)
+    assert {r.component_id for r in near_documents.near_duplicates(docs).collect()} == {0}
+
+
+def test_blocks_cover_all_pairs_of_a_bucket(spark):
+    """30 members of two to a group, with equal signatures."""
+    members = spark.createDataFrame([(i, i // 2, 100, 7, 30) for i in range(30)], "item long, group long, size long, bucket long, n long")
+    sketches = spark.createDataFrame([(i, bytearray(128)) for i in range(30)], "item long, sketch binary")
+    for block_rows in (4, 100):
+        found = shingled._remaining(members, sketches, 75, block_rows).collect()
+        assert sorted((r.a, r.b) for r in found) == [(a, b) for a, b in combinations(range(30), 2) if a // 2 != b // 2]
+
+
 def test_near_documents_without_ids_or_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", "", 1), (4, "A B C", "", 1), (None, "alone here", "", 1)], DOCS)
     kept = sorted((str(r.doc_id), r.component_id, r.kept) for r in near_documents.near_duplicates(docs).collect()
