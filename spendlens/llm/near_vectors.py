@@ -154,7 +154,7 @@ def near_vectors(vectors: DataFrame, similar: float = SIMILAR, nearest: int = NE
                      .join(same.select(F.col("first").alias("item"), "copies"), "item"), "entries")
     pivots = choose_pivots(entries, max(64, isqrt(entries.count())))
 
-    pairs = F.array(*(F.struct(F.col("pivots")[i].alias("low"), F.col("pivots")[j].alias("high"))
+    pairs = F.array(*(F.struct(F.get("pivots", F.lit(i)).alias("low"), F.get("pivots", F.lit(j)).alias("high"))
                       for i, j in combinations(range(nearest), 2)))
     described = stored(entries.withColumn("pivots", _nearest(pivots, nearest)("embedding")), "described")
     lists = (described.select("item", "label", "copies", "pivots", F.explode(pairs).alias("p"))

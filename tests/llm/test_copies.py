@@ -160,6 +160,13 @@ def test_near_vectors_equal_brute_force(spark):
     assert near_vectors.near_vectors(vectors.limit(0)).count() == 0
 
 
+def test_near_vectors_of_a_tiny_table(spark):
+    made = [(1, [1.0, 0.0], 0, 1), (2, [1.0, 0.1], 0, 1), (3, [0.0, 1.0], 0, 1)]
+    vectors = spark.createDataFrame(made, "vec_id long, embedding array<float>, label int, item int")
+    found = near_vectors.near_vectors(vectors).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
+
+
 def test_archives_round_trip_and_pushed_filters(spark, tmp_path):
     html = ["<p>é😀</p>", None, "", "same", "same", "same", "WARC/1.1\r\n\r\nnot a record", "x" * 300_000]
     pages = spark.createDataFrame([(i, f"http://a.example/{i} x", h, 1) for i, h in enumerate(html)], "page_id long, url string, html string, size int")
