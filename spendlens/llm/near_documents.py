@@ -29,6 +29,16 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``docs`` without the near copies of another document; all columns unchanged."""
-    dropped = stored(near_duplicates(docs, percent).where("not kept").select(F.col("doc_id").alias("_dropped")).distinct(), "dropped")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """``docs`` with one text of each group of near copies; all columns unchanged.
+
+    The text of the smallest id stays, a null id coming last.  Rows are dropped by
+    id and text, so other texts with the same id, or also without one, stay.
+    """
+    name = "_text_sha256"
+    keyed = docs.withColumn(name, F.sha2(F.coalesce("text", F.lit("")), 256))
+    found = stored(similar_texts(keyed.select("doc_id", name, "text"), BANDS, ROWS, percent).where("group is not null"), "similar")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", name)
+    first = stored(found.groupBy("group").agg(F.min(place).alias("first")), "first")
+    dropped = stored(found.join(first, "group").where(~place.eqNullSafe(F.col("first"))).select("doc_id", name).distinct(), "dropped")
+    same = keyed["doc_id"].eqNullSafe(dropped["doc_id"]) & (keyed[name] == dropped[name])
+    return keyed.join(dropped, same, "left_anti").drop(name)

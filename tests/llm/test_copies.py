@@ -96,6 +96,12 @@ def test_near_documents_without_ids_or_rows(spark):
     assert near_documents.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unique_texts_stay_beside_near_copies_with_their_id(spark):
+    rows = [(4, "A B C", "", 1), (None, "a b c", "", 1), (None, "alone here", "", 1), (5, "a  b c", "", 1), (5, "another one", "", 1)]
+    left = near_documents.drop_near_duplicates(spark.createDataFrame(rows, DOCS))
+    assert sorted(r.text for r in left.collect()) == ["A B C", "alone here", "another one"]
+
+
 @pytest.mark.parametrize("capacity", [50_000, 2])
 def test_exact_copies_equal_grouping(spark, capacity):
     texts = [None, "", " ", "a b", "ab", "a  b", "c", "C", "é😀 x", "é😀x", *(f"t {i % 9}" for i in range(30))]
