@@ -5,8 +5,10 @@ its nearest pivots in order; near vectors see nearly the same ones.  An inverted
 list is kept for every pair of pivots, so two vectors on one list share at least
 two of their nearest pivots, and only those are compared, in double precision.
 
-The number of pivots grows with the square root of the number of vectors, which
-keeps an average list short at any size.  A long list, the mark of a large group
+No two pivots are near each other, so a large group of near vectors has one or few
+of them and its members still agree on the others.  The number of pivots grows with
+the square root of the number of vectors, which keeps an average list short at any
+size, and the number that describes a vector grows with the logarithm of that.  A long list, the mark of a large group
 of near copies, is dealt in blocks to many tasks, each of which compares two
 blocks and returns counts and a spanning forest, never the pairs.  Exact copies
 are one entry throughout.
@@ -15,7 +17,7 @@ are one entry throughout.
 from __future__ import annotations
 
 from itertools import combinations
-from math import isqrt
+from math import ceil, isqrt, log
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,9 @@ from ..operators.components import connected_components
 from ..session import stored
 
 SIMILAR = 0.93
+#: Pivots that describe a vector while there are up to ``FEW_PIVOTS``; one more each time their number grows fourfold.
 NEAREST = 6
+FEW_PIVOTS = 224
 BLOCK_ROWS = 200
 _FOUND = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType()), T.StructField("links", T.LongType())])
 
@@ -38,15 +42,20 @@ def usable(embedding: Column) -> Column:
     return F.coalesce(F.forall(embedding, finite) & F.exists(embedding, lambda x: x != 0), F.lit(False))
 
 
-def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """``count`` unit vectors, those whose hash is smallest: about the square root of all rows."""
+def choose_pivots(vectors: DataFrame, count: int, similar: float = SIMILAR) -> np.ndarray:
+    """Unit vectors with cosines under ``similar``, from the ``count`` whose hash is smallest: about the square root of all rows."""
     drawn = vectors.orderBy(F.xxhash64("h1", "h2"), "item").limit(count).select("embedding").toArrow()
     # Vectors of another length than most are compared with each other alone.
     rows = [np.asarray(v, float) for v in drawn["embedding"].to_pylist()]
     widths = [len(v) for v in rows]
     width = max(set(widths), key=widths.count, default=0)
     usual = [v / np.linalg.norm(v) for v in rows if len(v) == width]
-    return np.array(usual).reshape(len(usual), width)
+    chosen, n = np.empty((len(usual), width)), 0
+    for v in usual:
+        if not (chosen[:n] @ v >= similar).any():
+            chosen[n] = v
+            n += 1
+    return chosen[:n]
 
 
 def _nearest(pivots: np.ndarray, nearest: int):
@@ -68,14 +77,14 @@ def _nearest(pivots: np.ndarray, nearest: int):
     return described
 
 
-def _compare(block: np.ndarray, units: np.ndarray, pivots: np.ndarray, pair: tuple[int, int], weights: np.ndarray, similar: float):
+def _compare(block: np.ndarray, between: bool, units: np.ndarray, pivots: np.ndarray, pair: tuple[int, int], weights: np.ndarray, similar: float):
     """Links within one list, or between its two blocks: (counts, root) per row.
 
     A pair of vectors is counted only on the first list that both are on.
     """
     linked = units @ units.T >= similar
     np.fill_diagonal(linked, False)
-    if block.min() != block.max():
+    if between:  # one of the two blocks may be empty
         linked &= block[:, None] != block[None, :]
     counts = np.zeros(len(units), np.int64)
     left, right = np.nonzero(linked)
@@ -102,7 +111,7 @@ def _links(similar: float):
         held: list[pa.RecordBatch] = []
 
         def finish(table: pa.Table):
-            rows = {name: table[name].to_numpy() for name in ("item", "copies", "block", "low", "high")}
+            rows = {name: table[name].to_numpy() for name in ("item", "copies", "block", "other", "low", "high")}
             width = np.array([len(v) for v in table["embedding"]])
             for size in np.unique(width):
                 at = np.flatnonzero(width == size)
@@ -113,7 +122,7 @@ def _links(similar: float):
                 units /= np.abs(units).max(axis=1, keepdims=True)
                 units /= np.linalg.norm(units, axis=1, keepdims=True)
                 pivots = np.array(part["pivots"].to_pylist())
-                counts, root = _compare(rows["block"][at], units, pivots, (rows["low"][at[0]], rows["high"][at[0]]),
+                counts, root = _compare(rows["block"][at], rows["block"][0] != rows["other"][0], units, pivots, (rows["low"][at[0]], rows["high"][at[0]]),
                                         rows["copies"][at], similar)
                 items = rows["item"][at]
                 keep = (counts > 0) | (root != np.arange(len(at)))
@@ -152,7 +161,8 @@ def near_vectors(vectors: DataFrame, similar: float = SIMILAR, nearest: int = NE
                   .agg(F.min("item").alias("first"), F.count("*").alias("copies"), F.min("vec_id").alias("first_id")), "copies")
     entries = stored(rows.select("item", "label", "embedding", "h1", "h2")
                      .join(same.select(F.col("first").alias("item"), "copies"), "item"), "entries")
-    pivots = choose_pivots(entries, max(64, isqrt(entries.count())))
+    pivots = choose_pivots(entries, max(64, isqrt(entries.count())), similar)
+    nearest += max(0, ceil(log(max(1, len(pivots)) / FEW_PIVOTS, 4)))
 
     pairs = F.array(*(F.struct(F.get("pivots", F.lit(i)).alias("low"), F.get("pivots", F.lit(j)).alias("high"))
                       for i, j in combinations(range(nearest), 2)))
@@ -168,7 +178,7 @@ def near_vectors(vectors: DataFrame, similar: float = SIMILAR, nearest: int = NE
              .withColumn("tile", F.least("block", "other").cast("long") * F.col("blocks") + F.greatest("block", "other")))
     found = stored(dealt.join(described.select("item", "embedding"), "item").repartition("list", "tile")
                    .sortWithinPartitions("list", "tile")
-                   .select("list", "tile", "item", "copies", "block", "low", "high", "pivots", "embedding")
+                   .select("list", "tile", "item", "copies", "block", "other", "low", "high", "pivots", "embedding")
                    .mapInArrow(_links(similar), _FOUND), "links")
 
     groups = stored(connected_components(found), "groups")

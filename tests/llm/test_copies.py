@@ -173,6 +173,17 @@ def test_near_vectors_of_a_tiny_table(spark):
     assert sorted((r.vec_id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (2, 1, 1), (3, 0, 3)]
 
 
+def test_near_vectors_of_a_noisy_group_with_a_third_of_the_rows(spark):
+    draw = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    group = np.sqrt(0.95) * unit(draw.normal(size=(1, 64))) + np.sqrt(0.05) * unit(draw.normal(size=(700, 64)))
+    rows = np.float32(np.concatenate([group, unit(draw.normal(size=(1400, 64)))]))
+    units = unit(rows.astype(float))
+    links = (units @ units.T >= 0.93).sum() - len(rows)
+    vectors = spark.createDataFrame([(i, v, 0, 1) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<float>, label int, item int")
+    assert 0.99 * links <= sum(r.n_links for r in near_vectors.near_vectors(vectors).collect()) <= links
+
+
 def test_archives_round_trip_and_pushed_filters(spark, tmp_path):
     html = ["<p>é😀</p>", None, "", "same", "same", "same", "WARC/1.1\r\n\r\nnot a record", "x" * 300_000]
     pages = spark.createDataFrame([(i, f"http://a.example/{i} x", h, 1) for i, h in enumerate(html)], "page_id long, url string, html string, size int")
