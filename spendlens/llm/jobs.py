@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..tables import read_table
-from . import archives, exact_copies, near_documents, near_vectors, packing, paragraphs, personal_data, quality, secrets, spans, subwords
+from . import (archives, exact_copies, near_documents, near_vectors, packing, paragraphs, personal_data, phrases, quality, secrets, spans,
+               subwords, token_files)
 
 
 def vocabulary(name: str) -> str:
@@ -90,3 +91,15 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_vector_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every vector with the number of near vectors of its label and the smallest id among them."""
     return near_vectors.near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def phrases_by_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 most characteristic phrases of each language."""
+    return phrases.characteristic_phrases(read_table(spark, base_dir, "documents"))
+
+
+def token_file_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Token ids of all documents written to binary files and looked up there again: position, number and checksum."""
+    docs, path = read_table(spark, base_dir, "documents"), scratch_path(spark, "token-files")
+    token_files.write_token_files(docs, vocabulary("word_bpe_49k.json"), path)
+    return token_files.read_token_files(docs, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
