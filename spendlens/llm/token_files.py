@@ -30,6 +30,8 @@ END_ID = 2
 SHARD_TOKENS, SHARD_DOCUMENTS = 64 << 20, 4 << 20
 #: Bytes of ids that are read or handed on at once.
 READ_BYTES = 16 << 20
+#: Bytes of ids that one task reads where all documents are asked for.
+TASK_BYTES = 256 << 20
 
 _SHARDS = "task int, number int, name string, width int, documents long, tokens long, first_id long, last_id long"
 _FOUND = "doc_id long, start long, n_tokens long, ids binary"
@@ -183,10 +185,10 @@ def _arrow(schema: str) -> pa.Schema:
     return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, schema.split(", "))])
 
 
-def _in_order(rows: DataFrame) -> DataFrame:
+def _in_order(rows: DataFrame, *partitions: int) -> DataFrame:
     """Rows in ascending order of ``doc_id`` over all partitions; an id with very many rows is spread over several."""
     spread = rows.withColumn("_row", F.monotonically_increasing_id())
-    return spread.repartitionByRange("doc_id", "_row").sortWithinPartitions("doc_id", "_row").drop("_row")
+    return spread.repartitionByRange(*partitions, "doc_id", "_row").sortWithinPartitions("doc_id", "_row").drop("_row")
 
 
 def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int = END_ID) -> None:
@@ -227,6 +229,7 @@ class TokenFiles:
 
     def __init__(self, path: str, shards: list):
         self.path, self.shards, base = path, [], 0
+        self.bytes = sum(s.tokens * s.width for s in shards)
         for shard in sorted(shards, key=lambda s: (s.task, s.number)):
             if shard.first_id is not None:
                 self.shards.append((shard.name, shard.width, base))
@@ -282,7 +285,10 @@ def read_token_files(keys: DataFrame, path: str) -> DataFrame:
     little-endian 32-bit numbers.  Ids that are null or were never written give no
     row; repeated ones give one each time.
     """
-    shards = keys.sparkSession.sparkContext.broadcast(token_files(keys.sparkSession, path))
+    context, files = keys.sparkSession.sparkContext, token_files(keys.sparkSession, path)
+    shards = context.broadcast(files)
+    # Keys are small, but a task reads the ids behind them: the files' size decides how many tasks there are.
+    tasks = max(context.defaultParallelism, files.bytes // TASK_BYTES)
     schema = _arrow(_FOUND)
 
     def found(batches):
@@ -299,4 +305,4 @@ def read_token_files(keys: DataFrame, path: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
-    return _in_order(keys.select(F.col("doc_id").cast("long").alias("doc_id"))).mapInArrow(found, _FOUND)
+    return _in_order(keys.select(F.col("doc_id").cast("long").alias("doc_id")), tasks).mapInArrow(found, _FOUND)
