@@ -40,6 +40,11 @@ def raw_cells(line) -> Column:
     return F.transform(parts, lambda c: F.trim(unquote(c)))
 
 
+def header_names(line) -> Column:
+    """The cells of a header line as written, only without CSV quoting."""
+    return F.transform(F.split(col_of(line), _SPLIT_OUTSIDE_QUOTES, -1), unquote)
+
+
 def null_token_as_null(cell: Column) -> Column:
     return F.when(~cell.isin(NULL_TOKENS), cell)
 

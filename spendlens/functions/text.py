@@ -21,6 +21,11 @@ def squish(c) -> Column:
     return F.trim(F.regexp_replace(col_of(c), r"\s+", " "))
 
 
+def strip_space(c) -> Column:
+    """Trim white space of any script from both ends; the rest stays as written."""
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+
+
 def slugify(c) -> Column:
     """Lowercase; every run of characters other than a-z and 0-9 becomes '-'."""
     return F.regexp_replace(F.lower(col_of(c)), r"[^a-z0-9]+", "-")

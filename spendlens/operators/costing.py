@@ -211,40 +211,3 @@ def sum_of(*cols: str) -> Column:
         term = F.coalesce(F.col(c), F.lit(0.0))
         total = term if total is None else total + term
     return total
-
-
-def date_tiered_cost(units: Column, day: Column, rates: list[Column], dates: list[Column]) -> Column:
-    """Units priced at the rate in force on the day.
-
-    ``rates[0]`` applies before ``dates[0]``, ``rates[k]`` from ``dates[k-1]``
-    on; a boundary date takes the later rate.  A missing date ends the tiers.
-    """
-    if len(rates) != len(dates) + 1:
-        raise ValueError("need one more rate than boundary dates")
-    rate = rates[0]
-    for k, boundary in enumerate(dates, start=1):
-        rate = F.when(boundary.isNotNull() & (day >= boundary), rates[k]).otherwise(rate)
-    return F.coalesce(rate, F.lit(0.0)) * F.coalesce(units, F.lit(0.0))
-
-
-def cpa_then_cpm(day: Column, placement_date: Column, conversions: Column, impressions: Column,
-                 rate: Column, rate2: Column) -> Column:
-    """Per conversion at ``rate`` before the placement date, then per thousand impressions at ``rate2``."""
-    before = F.coalesce(day < placement_date, F.lit(True))
-    return F.when(before, F.coalesce(rate, F.lit(0.0)) * F.coalesce(conversions, F.lit(0.0))) \
-        .otherwise(F.coalesce(rate2, F.lit(0.0)) * F.coalesce(impressions, F.lit(0.0)) / 1000)
-
-
-def new_users_and_signups(new_users: Column, signups: Column, rate: Column, rate2: Column) -> Column:
-    """``rate`` per new user plus ``rate2`` per sign-up."""
-    return (F.coalesce(rate, F.lit(0.0)) * F.coalesce(new_users, F.lit(0.0))
-            + F.coalesce(rate2, F.lit(0.0)) * F.coalesce(signups, F.lit(0.0)))
-
-
-# Share of gross spend a programmatic partner reports as net.
-PROGRAMMATIC_NET_SHARE = 0.85
-
-
-def gross_from_reported(reported: Column) -> Column:
-    """Reported cost grossed up by the partner's net share."""
-    return F.coalesce(reported, F.lit(0.0)) / PROGRAMMATIC_NET_SHARE
