@@ -144,23 +144,18 @@ def with_running_cap(costed: DataFrame, key: str, budgets: DataFrame,
     daily = daily.join(b.where(F.col("_budget") > 0), key, "inner")
     running_w = (Window.partitionBy(key).orderBy("day")
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    daily = daily.withColumn("_running", F.sum("_day_total").over(running_w))
-    daily = daily.withColumn(
-        "_cross_day",
-        F.min(F.when(F.col("_running") > F.col("_budget"), F.col("day"))).over(Window.partitionBy(key)))
-    daily = daily.select(
-        F.col(key).alias("_ck"), F.col("day").alias("_cd"),
-        F.col("_day_total").cast("double").alias("_day_total"),
-        F.col("_running").cast("double").alias("_running"),
-        F.col("_budget").cast("double").alias("_budget"), "_cross_day")
-    daily = bounded_side(daily)
-    joined = costed.join(daily, (costed[key] == daily["_ck"]) & (costed["day"] == daily["_cd"]), "left")
+    over = daily.withColumn("_running", F.sum("_day_total").over(running_w)).where("_running > _budget")
+    # Only keys that exceed their budget, with the day on which they do.
+    crossing = over.groupBy(F.col(key).alias("_ck")).agg(F.min(F.struct("day", "_day_total", "_running", "_budget")).alias("_x"))
+    crossing = bounded_side(crossing.select("_ck", F.col("_x.day").alias("_cross_day"), *[
+        F.col(f"_x.{c}").cast("double").alias(c) for c in ("_day_total", "_running", "_budget")]))
+    joined = costed.join(crossing, costed[key] == crossing["_ck"], "left")
     c = F.col(cost)
-    final = (F.when(F.col("_cross_day").isNull() | (F.col("day") < F.col("_cross_day")), c)
+    final = (F.when(F.col("_cross_day").isNull() | F.col("day").isNull() | (F.col("day") < F.col("_cross_day")), c)
              .when(F.col("day") == F.col("_cross_day"),
                    c - c / F.col("_day_total") * (F.col("_running") - F.col("_budget")))
              .otherwise(F.lit(0.0)))
-    return joined.withColumn(out, final).drop("_ck", "_cd", "_day_total", "_running", "_budget", "_cross_day")
+    return joined.withColumn(out, final).drop("_ck", "_cross_day", "_day_total", "_running", "_budget")
 
 
 def agency_fee(final: str = "net_cost_final", rate: str = "agency_fee_rate",

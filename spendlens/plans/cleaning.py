@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.cleaning import money_amount, percent_decode, strip_video_prefix
 from ..functions.text import squish
 from ..session import bounded_side
+from ..sources.runs import RunLog
 from ..tables import METRICS, Tables
 
 
@@ -95,6 +96,21 @@ def refresh_trailing_window(spark: SparkSession, base_dir: str, end: dt.date = d
         "source_key", "pull_id", "day", "placement", "impressions", "clicks", "net_cost")
 
 
+def write_refreshed_delivery(spark: SparkSession, base_dir: str, out_dir: str, end: dt.date = dt.date(2024, 6, 30),
+                             days: int = 14) -> DataFrame:
+    """Write delivery with its trailing window refreshed as a new snapshot in ``out_dir``, one source at a time.
+
+    If a run stops midway, the next one with the same ``end`` and ``days`` goes on
+    with the first source that isn't finished.  Returns the whole snapshot.
+    """
+    delivery, log, batch = Tables(spark, base_dir).ad_delivery, RunLog(spark, out_dir), f"{end}-{days}"
+    done = {run.part for run in log.entries(batch)}
+    for source, in sorted(delivery.select("source_key").distinct().collect()):
+        if source not in done:
+            log.write({"delivery": trailing_window_rows(delivery.where(F.col("source_key") == source), end, days)}, batch, source)
+    return log.read("delivery", batch)
+
+
 def spread_over_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each planned placement's budget and impressions spread evenly over its flight days."""
     p = Tables(spark, base_dir).plan_placements

@@ -12,24 +12,29 @@ from pyspark.sql import functions as F
 
 from ..operators import costing as cost
 from ..operators.enrich import enrich_delivery, plan_key
+from ..session import stored
+from ..sources.runs import RunLog
 from ..tables import Tables
 
 ROW_ID = ["source_key", "pull_id", "day", "placement"]
 
 
-def enriched_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+def enriched(delivery: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Delivery rows with dictionary dimensions and metrics null as 0."""
+    e = enrich_delivery(delivery, dictionary)
+    return e.withColumn("reported_net_cost", F.col("net_cost")).withColumn("plan_key", plan_key())
+
+
+def enriched_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed delivery rows with dictionary dimensions and metrics null as 0."""
     t = Tables(spark, base_dir)
-    e = enrich_delivery(t.ad_delivery, t.placement_dictionary)
-    return e.withColumn("reported_net_cost", F.col("net_cost")) \
-            .withColumn("plan_key", plan_key())
+    return enriched(t.ad_delivery, t.placement_dictionary)
 
 
-def costed_facts(spark: SparkSession, base_dir: str, agency_threshold: float = 0.0) -> DataFrame:
+def costed(delivery: DataFrame, dictionary: DataFrame, budget_lines: DataFrame, agency_threshold: float = 0.0) -> DataFrame:
     """Every delivery row priced, capped and with fees (wide, all dimensions kept)."""
-    t = Tables(spark, base_dir)
-    priced = cost.with_buy_model_cost(enriched_facts(spark, base_dir))
-    capped = cost.with_running_cap(priced, "plan_key", cost.plan_budgets(t.budget_lines))
+    priced = cost.with_buy_model_cost(enriched(delivery, dictionary))
+    capped = cost.with_running_cap(priced, "plan_key", cost.plan_budgets(budget_lines))
     scale = cost.threshold_scale(capped, agency_threshold)
     return (capped
             .withColumn("agency_fee", cost.agency_fee(scale=scale))
@@ -37,11 +42,35 @@ def costed_facts(spark: SparkSession, base_dir: str, agency_threshold: float = 0
             .withColumn("total_cost", cost.sum_of("net_cost_final", "agency_fee", "programmatic_fee")))
 
 
+def costed_facts(spark: SparkSession, base_dir: str, agency_threshold: float = 0.0) -> DataFrame:
+    """The landed delivery rows priced, capped and with fees."""
+    t = Tables(spark, base_dir)
+    return costed(t.ad_delivery, t.placement_dictionary, t.budget_lines, agency_threshold)
+
+
+COSTED_COLUMNS = ["source_key", "day", "placement", "plan_key", "buy_model", "net_cost",
+                  "net_cost_final", "agency_fee", "programmatic_fee", "total_cost"]
+
+
 def costed_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
     """One costed row per delivery row: buy-model cost, capped cost, fees and total."""
-    return costed_facts(spark, base_dir).select(
-        "source_key", "day", "placement", "plan_key", "buy_model", "net_cost",
-        "net_cost_final", "agency_fee", "programmatic_fee", "total_cost")
+    return costed_facts(spark, base_dir).select(*COSTED_COLUMNS)
+
+
+def write_costed_delivery(spark: SparkSession, base_dir: str, out_dir: str) -> RunLog:
+    """Write the costed facts to ``out_dir``, a folder per source and month, and report unmapped placements.
+
+    The returned log reads the latest tables: ``facts``, and ``unmapped`` with the
+    delivered placements that have no dictionary entry.  A failed run leaves the
+    earlier tables in place.
+    """
+    facts, log = stored(costed_facts(spark, base_dir), "costed-facts"), RunLog(spark, out_dir)
+    unmapped = (facts.where(~F.col("has_entry")).groupBy("source_key", "placement")
+                .agg(F.count("*").alias("rows"), F.sum("impressions").alias("impressions"), F.sum("net_cost").alias("net_cost")))
+    by_month = facts.select(*COSTED_COLUMNS, F.date_format("day", "yyyy-MM").alias("month"))
+    log.write({"facts": by_month.repartition("source_key", "month", F.pmod(F.xxhash64("placement", "day"), F.lit(8))), "unmapped": unmapped},
+              partition_by=("source_key", "month"))
+    return log
 
 
 def campaign_vendor_cost_report(spark: SparkSession, base_dir: str) -> DataFrame:

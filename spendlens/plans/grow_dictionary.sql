@@ -1,6 +1,6 @@
 WITH existing AS (
-  SELECT DISTINCT placement_name, dictionary, campaign, vendor, country, environment, buy_model, buy_rate,
-         targeting, creative, package FROM placement_dictionary),
+  SELECT placement_name, dictionary, campaign, vendor, country, environment, buy_model, buy_rate,
+         targeting, creative, package FROM (SELECT DISTINCT * FROM placement_dictionary)),
 new_keys AS (
   SELECT DISTINCT source_key AS dictionary, placement AS placement_name FROM ad_delivery a
   WHERE placement IS NOT NULL

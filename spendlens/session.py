@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Bytes up to which a measured side of a join is broadcast.
 BROADCAST_MAX_BYTES_CONF = "spendlens.broadcast.maxBytes"
@@ -90,13 +92,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _held_bytes(field: T.StructField) -> Column:
+    """The bytes that a cell takes in a join: texts by their length, lists and structs as JSON, others as one word."""
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return F.coalesce(F.octet_length(column), F.lit(0)) + 8
+    if isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
+        return F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0))
+    return F.lit(16)
+
+
 def broadcast_if_small(table: DataFrame, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES) -> DataFrame:
     """``table``, marked for broadcast if its rows hold at most ``max_bytes``.
 
-    The bytes are measured on the rows written as JSON, which is more than they
-    take in a join, so hand over a stored table.  Above the bound a join shuffles.
+    Measuring reads the table, so hand over a stored one.  Above the bound a join shuffles.
     """
-    held = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    held = table.agg(F.sum(reduce(Column.__add__, map(_held_bytes, table.schema)))).first()[0]
     return F.broadcast(table) if (held or 0) <= max_bytes else table
 
 
