@@ -1,7 +1,7 @@
-"""Data-quality checks over the delivery facts, their findings log and repairs.
+"""Data-quality checks over the delivery facts, and the repairs they propose.
 
-Each check is a function of DataFrames so that a full run (``analyze_and_repair``)
-prices the facts once and hands the same plan to every check; the
+Each check is a function of DataFrames so that a full run (``plans/repairs.py``)
+prices the facts once and hands the same table to every check; the
 ``(spark, base_dir)`` jobs below wrap them for single use.  All checks are
 grouped aggregates or anti/semi joins on keys; none pulls rows to the driver.
 """
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.text import ascii_words
 from ..operators.metrics import ratio, unpivot_metrics
 from ..operators.placements import name_tokens
+from ..session import bounded_side, stored
 from ..tables import Tables
 from .costing import costed_facts, enriched_facts
 
@@ -35,8 +36,6 @@ SEARCH_VENDOR_CTR = {"Quartz SEM": 0.2}
 LOW_VCR = 0.01
 LOW_COST = 1.0
 
-FINDING_COLUMNS = ["check", "subject", "detail", "value"]
-
 
 def _sorted_set(c: str) -> Column:
     return F.array_sort(F.collect_set(c))
@@ -106,15 +105,18 @@ def server_platform_discrepancy_of(delivery: DataFrame, threshold: float = 0.1)
             .where(F.col("gap") > threshold))
 
 
-def _positive_placement_days(enriched: DataFrame) -> DataFrame:
+def _positive_days(enriched: DataFrame) -> DataFrame:
     """(vendor, metric, placement, day, source_key) cells whose summed metric is positive."""
-    cells = (enriched.where(F.col("placement").isNotNull())
-             .groupBy("vendor", "placement", "day", "source_key")
+    cells = (enriched.groupBy("vendor", "placement", "day", "source_key")
              .agg(*[F.sum(m).alias(m) for m in TOPLINE_METRICS]))
     long = unpivot_metrics(cells, ["vendor", "placement", "day", "source_key"], TOPLINE_METRICS)
     return long.where(F.col("value") > 0).drop("value")
 
 
+def _positive_placement_days(enriched: DataFrame) -> DataFrame:
+    return _positive_days(enriched.where(F.col("placement").isNotNull()))
+
+
 def double_counting_of(enriched: DataFrame) -> DataFrame:
     """Per vendor and metric, placement-days counted by two or more sources."""
     pos = _positive_placement_days(enriched)
@@ -134,30 +136,36 @@ def double_counting_of(enriched: DataFrame) -> DataFrame:
         F.col("placements").cast("long").alias("placements"), "sources")
 
 
+def doubled_cells(enriched: DataFrame, source_specs: DataFrame) -> DataFrame:
+    """Cells of `_positive_days` in whose source a doubly counted metric isn't needed: ``given_up``, else false.
+
+    Manual files give a metric up first, then ad servers, as long as another
+    source keeps it for that placement and day.  Platforms never do.  Where no
+    platform reports it, one source stays: an ad server before a manual file, then
+    the first by name.
+    """
+    types = bounded_side(source_specs.select("source_key", "source_type"))
+    rank = F.when(F.col("source_type") == "manual", 1).when(F.col("source_type") == "adserver", 2).otherwise(3)
+    cells = _positive_days(enriched).join(types, "source_key", "left").withColumn("_rank", rank)
+    kept_first = Window.partitionBy("vendor", "metric", "placement", "day").orderBy(F.desc("_rank"), "source_key")
+    given_up = F.col("placement").isNotNull() & (F.col("_rank") < 3) & (F.row_number().over(kept_first) > 1)
+    return cells.withColumn("given_up", given_up).drop("source_type", "_rank")
+
+
 def resolve_double_counting_of(enriched: DataFrame, source_specs: DataFrame) -> DataFrame:
     """Repairs for doubly counted metrics: which source gives the metric up and how.
 
-    Exactly one source keeps each metric of a placement-day: a platform before an
-    ad server before a manual file, then the first by name.  When every
-    placement of the vendor is doubled ('All') the source's metric is unmapped,
-    otherwise the doubled placement-days are zeroed.
+    A source's metric is unmapped if other sources keep all that it reports;
+    otherwise only the doubled placement-days are set to zero.
     """
-    kinds = double_counting_of(enriched).select("vendor", "metric", "kind")
-    pos = _positive_placement_days(enriched)
-    types = source_specs.select("source_key", "source_type")
-    rank = (F.when(F.col("source_type") == "manual", 1)
-            .when(F.col("source_type") == "adserver", 2).otherwise(3))
-    ranked = pos.join(F.broadcast(types), "source_key", "left").withColumn("_rank", rank)
-    w = Window.partitionBy("vendor", "metric", "placement", "day").orderBy(F.desc("_rank"), "source_key")
-    cells = ranked.withColumn("_place", F.row_number().over(w)).where("_place > 1")
-    per_source = (cells.groupBy("source_key", "vendor", "metric")
-                  .agg(F.count_distinct("placement").alias("placements"),
-                       F.count("*").alias("placement_days")))
-    out = per_source.join(kinds, ["vendor", "metric"], "left")
-    action = F.when(F.col("kind") == "All", "unmap").otherwise("zero")
-    return out.select("source_key", "vendor", "metric", action.alias("action"),
-                      F.col("placements").cast("long").alias("placements"),
-                      F.col("placement_days").cast("long").alias("placement_days"))
+    cells = doubled_cells(enriched, source_specs)
+    whole = Window.partitionBy("source_key", "metric")
+    per_vendor = (cells.groupBy("source_key", "vendor", "metric")
+                  .agg(F.count_distinct(F.when(F.col("given_up"), F.col("placement"))).alias("placements"),
+                       F.count_if("given_up").alias("placement_days"), F.count("*").alias("_all"))
+                  .withColumn("_kept", F.sum(F.col("_all") - F.col("placement_days")).over(whole)))
+    action = F.when(F.col("_kept") == 0, "unmap").otherwise("zero")
+    return per_vendor.where("placement_days > 0").select("source_key", "vendor", "metric", action.alias("action"), "placements", "placement_days")
 
 
 def flat_fee_gaps_of(priced: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
@@ -191,24 +199,33 @@ def placements_not_in_plan_of(enriched: DataFrame, plan: DataFrame) -> DataFrame
 def match_placement_names_of(delivery: DataFrame, plan: DataFrame) -> DataFrame:
     """For each unplanned delivered name, the planned name sharing the most distinct words.
 
-    Candidates meet through an inverted index on words (a join on the word),
-    so only pairs sharing a word are ever scored.
+    Names meet on their rarest words first.  With the best score s found there, a
+    name of n words can only be matched as well by a plan name that has one of its
+    n - s + 1 rarest words.  So the join on common words, which nearly all names
+    share, is left out, and no winner is lost.
     """
-    planned_names = plan.select(F.col("placement_name").alias("placement")).distinct()
+    words_of = lambda name: F.array_distinct(ascii_words(name, NAME_STOP_WORDS))
+    planned = stored(plan.select("plan_row_id", F.col("placement_name").alias("plan_name"), words_of("placement_name").alias("plan_words")), "planned-names")
     delivered = (delivery.where(F.col("placement").isNotNull()).select("placement").distinct()
                  .where(F.size(F.split("placement", "_", -1)) <= 11)
-                 .join(planned_names, "placement", "left_anti"))
-    d_words = delivered.select("placement", F.explode(F.array_distinct(
-        ascii_words("placement", NAME_STOP_WORDS))).alias("word"))
-    p_words = plan.select("plan_row_id", F.col("placement_name").alias("plan_name"),
-                          F.explode(F.array_distinct(ascii_words("placement_name", NAME_STOP_WORDS)))
-                          .alias("word"))
-    scores = (d_words.join(p_words, "word")
-              .groupBy("placement", "plan_row_id", "plan_name").agg(F.count("*").alias("score")))
-    best = (scores.groupBy("placement")
-            .agg(F.min(F.struct((-F.col("score")).alias("_neg"), "plan_row_id", "plan_name")).alias("b")))
-    return best.select("placement", F.col("b.plan_name").alias("plan_name"),
-                       (-F.col("b._neg")).cast("long").alias("score"))
+                 .join(planned.select(F.col("plan_name").alias("placement")), "placement", "left_anti"))
+    plan_words = planned.select("plan_row_id", F.explode("plan_words").alias("word"))
+    common = plan_words.groupBy("word").agg(F.count("*").alias("names"))
+    told = (delivered.select("placement", F.explode(words_of("placement")).alias("word")).join(bounded_side(common), "word")
+            .groupBy("placement").agg(F.sort_array(F.collect_list(F.struct("names", "word")))["word"].alias("words")))
+    told = stored(told, "delivered-words")
+
+    def best(rarest: DataFrame) -> DataFrame:
+        """The best plan name among those with one of the words in ``met``."""
+        pairs = rarest.select("placement", F.explode("met").alias("word")).join(plan_words, "word").select("placement", "plan_row_id").distinct()
+        scored = (pairs.join(told, "placement").join(planned, "plan_row_id")
+                  .withColumn("score", F.size(F.array_intersect("words", "plan_words"))))
+        first = F.min(F.struct((-F.col("score")).alias("less"), "plan_row_id", "plan_name")).alias("b")
+        return scored.groupBy("placement").agg(first).select("placement", "b.plan_name", (-F.col("b.less")).cast("long").alias("score"))
+
+    opening = stored(best(told.select("placement", F.slice("words", 1, 2).alias("met"))), "first-matches")
+    needed = F.slice("words", F.lit(1), (F.size("words") - F.col("score") + 1).cast("int"))
+    return best(told.join(opening, "placement").select("placement", needed.alias("met")))
 
 
 def partners_not_delivered_of(plan: DataFrame, enriched: DataFrame) -> DataFrame:
@@ -249,7 +266,7 @@ def infer_name_layout_of(delivery: DataFrame, vendors: DataFrame) -> DataFrame:
     """Per source, the token position of placement names that most often holds a vendor."""
     names = delivery.where(F.col("placement").isNotNull()).select("source_key", "placement").distinct()
     toks = names.select("source_key", F.posexplode(name_tokens(F.col("placement"))).alias("pos", "name"))
-    hits = (toks.join(F.broadcast(vendors), "name", "left_semi")
+    hits = (toks.join(bounded_side(vendors), "name", "left_semi")
             .groupBy("source_key", "pos").agg(F.count("*").alias("n")))
     best = hits.groupBy("source_key").agg(F.min(F.struct((-F.col("n")).alias("_neg"), "pos")).alias("b"))
     position = (F.col("b.pos") + 1).cast("int")
@@ -288,7 +305,8 @@ def compare_snapshots_of(old: DataFrame, new: DataFrame, metrics: list[str] | No
 
     Checks: row counts per source, columns present in only one snapshot, the
     per-source date span and whether the spans overlap, metric totals that
-    shrank, and placements that disappeared.
+    shrank, placements that disappeared, and how many of the plan keys that a
+    source covered it still covers.
     """
     metrics = metrics or TOPLINE_METRICS
     out_cols = ["check", "source_key", "detail", "old_value", "new_value"]
@@ -329,36 +347,12 @@ def compare_snapshots_of(old: DataFrame, new: DataFrame, metrics: list[str] | No
             .select(F.lit("placements_dropped").alias("check"), "source_key",
                     F.lit(None).cast("string").alias("detail"), "old_value",
                     F.lit(0.0).alias("new_value")))
-    return reduce(DataFrame.unionByName, [counts, spans, *shrink, columns, gone]).select(*out_cols)
-
-
-def _finding(df: DataFrame, check: str, subject: Column, detail: Column, value: Column | None = None) -> DataFrame:
-    return df.select(F.lit(check).alias("check"), subject.cast("string").alias("subject"),
-                     detail.cast("string").alias("detail"),
-                     (value if value is not None else F.lit(None)).cast("double").alias("value"))
-
-
-def findings_log(enriched: DataFrame, costed: DataFrame, delivery: DataFrame, budget_lines: DataFrame,
-                 plan: DataFrame) -> DataFrame:
-    """Every check's results in one long, filterable table (check, subject, detail, value)."""
-    parts = [
-        _finding(unplanned_spend_of(costed, budget_lines), "unplanned_spend", F.col("plan_key"),
-                 F.array_join("sources", ","), F.col("net_cost")),
-        _finding(missing_metrics_of(enriched), "missing_metrics", F.col("vendor"), F.col("metric")),
-        _finding(metric_outliers_of(costed), "metric_outliers",
-                 F.concat_ws(" / ", "vendor", "campaign"), F.col("flag"), F.col("value")),
-        _finding(server_platform_discrepancy_of(delivery), "server_platform_discrepancy",
-                 F.col("placement"), F.col("day"), F.col("gap")),
-        _finding(double_counting_of(enriched), "double_counting", F.col("vendor"),
-                 F.concat_ws(" ", "metric", "kind", F.array_join("sources", ",")), F.col("placements")),
-        _finding(flat_fee_gaps_of(costed), "flat_fee_gaps", F.col("placement"),
-                 F.concat_ws(" ", "issue", F.col("first_click_day").cast("string"))),
-        _finding(placements_not_in_plan_of(enriched, plan), "placements_not_in_plan",
-                 F.col("placement"), F.col("vendor")),
-        _finding(partners_not_delivered_of(plan, enriched), "partners_not_delivered",
-                 F.col("vendor"), F.lit(None)),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    covered = lambda df: (df.select("source_key", F.concat_ws("_", *[F.get(name_tokens(F.col("placement")), F.lit(i)) for i in (0, 1)]).alias("plan_key"))
+                          .where(F.col("plan_key") != "").distinct())
+    coverage = (covered(old).join(covered(new).withColumn("still", F.lit(1.0)), ["source_key", "plan_key"], "left").groupBy("source_key")
+                .agg(F.count("*").cast("double").alias("old_value"), F.coalesce(F.sum("still"), F.lit(0.0)).alias("new_value"))
+                .select(F.lit("plan_coverage").alias("check"), "source_key", F.lit(None).cast("string").alias("detail"), "old_value", "new_value"))
+    return reduce(DataFrame.unionByName, [counts, spans, *shrink, columns, gone, coverage]).select(*out_cols)
 
 
 # ---------------------------------------------------------------------------
@@ -451,38 +445,3 @@ def compare_snapshots(spark: SparkSession, base_dir: str,
     """Delivery as loaded before ``cutoff`` against delivery as loaded now."""
     d = Tables(spark, base_dir).ad_delivery
     return compare_snapshots_of(d.where(F.col("loaded_at") < F.lit(cutoff)), d)
-
-
-def collect_findings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All check results in one findings log."""
-    t = Tables(spark, base_dir)
-    costed = costed_facts(spark, base_dir)
-    return findings_log(costed, costed, t.ad_delivery, t.budget_lines, t.plan_placements)
-
-
-def analyze_and_repair(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every check over the costed facts plus proposed repair rules, in one log.
-
-    Rows with kind 'finding' are check results; rows with kind 'rule' are
-    repairs: package renames for shared capped packages, planned-name
-    suggestions for unplanned placements and the resolution of doubly counted
-    metrics.
-    """
-    t = Tables(spark, base_dir)
-    costed = costed_facts(spark, base_dir)
-    findings = findings_log(costed, costed, t.ad_delivery, t.budget_lines, t.plan_placements)
-    shared = shared_package_caps_of(t.package_caps, t.placement_dictionary)
-    rules = [
-        _finding(split_shared_packages_of(shared), "split_shared_packages", F.col("package"),
-                 F.col("new_package")),
-        _finding(match_placement_names_of(t.ad_delivery, t.plan_placements), "match_placement_names",
-                 F.col("placement"), F.col("plan_name"), F.col("score")),
-        _finding(resolve_double_counting_of(costed, t.source_specs), "resolve_double_counting",
-                 F.concat_ws(" / ", "source_key", "vendor"), F.concat_ws(" ", "metric", "action"),
-                 F.col("placements")),
-        _finding(source_date_spans_of(t.ad_delivery, t.source_specs), "source_date_spans",
-                 F.col("source_key"), F.col("cutover"), F.col("span")),
-    ]
-    return (findings.withColumn("kind", F.lit("finding"))
-            .unionByName(reduce(DataFrame.unionByName, rules).withColumn("kind", F.lit("rule")))
-            .select("kind", *FINDING_COLUMNS))

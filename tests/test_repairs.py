@@ -6,22 +6,64 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import messages
 from spendlens.operators.components import component_labels, connected_components
-from spendlens.plans import quality, setup_checks
+from spendlens.plans import quality, repairs, setup_checks
+from spendlens.tables import Tables
 
 
-def repairs(spark, sources):
-    """Which of (name, type) sources give clicks up when all report the same placement-day."""
+def given_up(spark, sources, days=None):
+    """(source, action, placement-days) for clicks; each source reports one placement on its ``days``, by default the first."""
     metrics = {m: 0.0 for m in quality.TOPLINE_METRICS} | {"clicks": 5.0}
-    rows = [dict(metrics, source_key=name, vendor="V", placement="P", day=dt.date(2024, 1, 1)) for name, _ in sources]
+    rows = [dict(metrics, source_key=name, vendor="V", placement="P", day=dt.date(2024, 1, day))
+            for name, _ in sources for day in (days or {}).get(name, [1])]
     specs = spark.createDataFrame(sources, "source_key string, source_type string")
     found = quality.resolve_double_counting_of(spark.createDataFrame(rows), specs).collect()
-    return sorted(r.source_key for r in found if r.metric == "clicks")
+    return sorted((r.source_key, r.action, r.placement_days) for r in found if r.metric == "clicks")
 
 
 def test_one_source_keeps_a_doubled_metric(spark):
-    assert repairs(spark, [("s1", "adserver"), ("s2", "adserver")]) == ["s2"]
-    assert repairs(spark, [("m", "manual"), ("s", "adserver"), ("p", "platform")]) == ["m", "s"]
-    assert repairs(spark, [("m", "manual")]) == []
+    assert given_up(spark, [("s1", "adserver"), ("s2", "adserver")]) == [("s2", "unmap", 1)]
+    assert given_up(spark, [("m", "manual"), ("s", "adserver"), ("p", "platform")]) == [("m", "unmap", 1), ("s", "unmap", 1)]
+    assert given_up(spark, [("m", "manual")]) == []
+
+
+def test_days_that_no_other_source_has_stay(spark):
+    assert given_up(spark, [("m", "manual"), ("p", "platform")], {"m": [1, 2, 3]}) == [("m", "zero", 1)]
+
+
+def test_platforms_never_give_a_metric_up(spark):
+    assert given_up(spark, [("p1", "platform"), ("p2", "platform")]) == []
+    assert given_up(spark, [("p1", "platform"), ("p2", "platform"), ("s", "adserver")]) == [("s", "unmap", 1)]
+
+
+def test_repairs_end_without_new_rules_and_keep_all_rows(spark, tiny_dir):
+    t = Tables(spark, tiny_dir)
+    facts, rules = repairs.repaired_delivery(t)
+    assert facts.count() == t.ad_delivery.count()
+    assert {r.check for r in rules.select("check").distinct().collect()} >= {"double_counting", "shared_package_caps"}
+    left = quality.doubled_cells(facts.withColumn("net_cost", F.col("reported_net_cost")), t.source_specs).where("given_up")
+    assert left.isEmpty()
+    # No placement-day loses a metric altogether: some source still reports it.
+    days = lambda rows: rows.where("placement is not null and clicks > 0").select("placement", "day").distinct()
+    assert days(t.ad_delivery).exceptAll(days(facts)).isEmpty()
+
+
+def test_every_check_reaches_the_log(spark, tiny_dir):
+    log = repairs.analyze_and_repair(spark, tiny_dir).groupBy("kind", "check").count().collect()
+    assert {r.check for r in log if r.kind == "finding"} >= {
+        "unplanned_spend", "metric_outliers", "server_platform_discrepancy", "double_counting", "flat_fee_gaps", "placements_not_in_plan",
+        "shared_package_caps", "missing_serving_model", "source_freshness"}
+    assert {r.check for r in log if r.kind == "rule"} >= {"resolve_double_counting", "split_shared_packages", "match_placement_names"}
+
+
+def test_snapshots_are_compared(spark):
+    schema = "source_key string, placement string, day date, " + ", ".join(f"{m} double" for m in quality.TOPLINE_METRICS)
+    row = lambda placement, day, clicks: ("S", placement, dt.date(2024, 1, day), 1.0, clicks, 1.0, 1.0, 1.0)
+    old = spark.createDataFrame([row("A_V_x", 1, 5.0), row("B_V_x", 2, 5.0)], schema)
+    new = spark.createDataFrame([row("A_V_y", 2, 4.0), row("A_V_z", 3, 5.0)], schema).withColumn("extra", F.lit(1))
+    found = {(r.check, r.detail): (r.old_value, r.new_value) for r in quality.compare_snapshots_of(old, new).collect()}
+    assert found[("row_count", None)] == (2, 2) and found[("shrinking_total", "clicks")] == (10, 9)
+    assert found[("plan_coverage", None)] == (2, 1) and found[("placements_dropped", None)] == (2, 0)
+    assert ("column_added", "extra") in found and ("shrinking_total", "impressions") not in found
 
 
 def test_message_tags(spark):
