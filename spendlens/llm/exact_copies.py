@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import scratch_path, stored
+from .columns import new_name
 
 BUCKET_ENTRIES = 50_000
 
@@ -60,8 +61,8 @@ def exact_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, text_sha256) for every row of ``docs``.
 
     Null and empty texts are equal to each other.  Repeated rows count as copies
-    and share their decision.  A null ``doc_id`` stays only if no other document
-    has its text.  Other columns are not carried.
+    and share their decision.  Of equally long texts, one with an id stays rather
+    than one without.  Other columns are not carried.
     """
     index = copy_index(docs, capacity)
     rows = docs.select("doc_id", squeezed().alias("body")).select(
@@ -72,7 +73,7 @@ def exact_copies(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each distinct text, all columns unchanged."""
-    name = "_text_sha256"
+    name = new_name(docs, "text_sha256")
     decided = stored(exact_copies(docs).select("doc_id", F.col("text_sha256").alias(name), "kept"), "decisions")
     same = lambda other: docs_keyed["doc_id"].eqNullSafe(other["doc_id"]) & (docs_keyed[name] == other[name])
     docs_keyed = docs.withColumn(name, F.sha2(squeezed(), 256))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import stored
+from ..session import scratch_path, stored, temporary_tables
+from .columns import new_name
 from .shingles import SIMILAR_PERCENT, similar_texts
 
-#: A pair of similarity 0.75 shares one of 32 buckets of 4 bins with a chance of over 0.99999.
-BANDS, ROWS = 32, 4
+#: A pair of similarity 0.75 shares one of 40 buckets of 5 bins with a chance of 0.99998.
+BANDS, ROWS = 40, 5
 
 
 def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -21,7 +22,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFram
     they are there, with one decision.  A row with a null id is kept only if no
     row with an id is linked to it.  Other columns are not carried.
     """
-    found = stored(similar_texts(docs.select("doc_id", "text"), BANDS, ROWS, percent), "similar")
+    found = similar_texts(docs.select("doc_id", "text"), BANDS, ROWS, percent)
     smallest = stored(found.where(F.col("group").isNotNull()).groupBy("group").agg(F.min("doc_id").alias("smallest")), "smallest")
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("smallest"))
     return (found.join(smallest, "group", "left").select("doc_id", "n_shingles", component.alias("component_id"))
@@ -34,11 +35,13 @@ def drop_near_duplicates(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Dat
     The text of the smallest id stays, a null id coming last.  Rows are dropped by
     id and text, so other texts with the same id, or also without one, stay.
     """
-    name = "_text_sha256"
+    spark, name = docs.sparkSession, new_name(docs, "text_sha256")
     keyed = docs.withColumn(name, F.sha2(F.coalesce("text", F.lit("")), 256))
-    found = stored(similar_texts(keyed.select("doc_id", name, "text"), BANDS, ROWS, percent).where("group is not null"), "similar")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", name)
-    first = stored(found.groupBy("group").agg(F.min(place).alias("first")), "first")
-    dropped = stored(found.join(first, "group").where(~place.eqNullSafe(F.col("first"))).select("doc_id", name).distinct(), "dropped")
+    kept = scratch_path(spark, "dropped")
+    with temporary_tables(spark):
+        found = similar_texts(keyed.select("doc_id", name, "text"), BANDS, ROWS, percent).where("group is not null")
+        place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", name)
+        first = stored(found.groupBy("group").agg(F.min(place).alias("first")), "first")
+        dropped = stored(found.join(first, "group").where(~place.eqNullSafe(F.col("first"))).select("doc_id", name).distinct(), "dropped", kept)
     same = keyed["doc_id"].eqNullSafe(dropped["doc_id"]) & (keyed[name] == dropped[name])
     return keyed.join(dropped, same, "left_anti").drop(name)

@@ -49,7 +49,7 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, percent
     """
     cut = (docs.select("doc_id", F.explode(_paragraphs(least_words)("text")).alias("p"))
            .select("doc_id", "p.start", "p.end", "p.text"))
-    found = stored(similar_texts(cut, BANDS, ROWS, percent), "paragraphs")
+    found = similar_texts(cut, BANDS, ROWS, percent)
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start")
     groups = stored(found.groupBy("group").agg(F.count("*").alias("group_size"), F.min(place).alias("first"))
                     .where("group_size > 1"), "paragraph-groups")

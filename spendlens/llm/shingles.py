@@ -4,15 +4,17 @@ A text is the set of its distinct runs of five words.  Its signature comes from
 one-permutation hashing: the hashes of the set fall into bins, each bin keeps
 its smallest, and an empty bin borrows from a full one that is picked by hashing
 the bin's number, alike for all texts (optimal densification).  Bands of the
-signature are buckets.
-
-Every two members of a bucket are compared, unless links found before already
-join them.  So that few pairs remain, the members meet first with the centre of
-their bucket: the one that shares buckets with the most others, as an original
-does among its edited copies.  All pairs that are still apart are then compared
-by their signatures, in blocks dealt to many tasks, and those that can be similar
-on their full sets.  Equal sets are one member throughout, however many texts
+signature are buckets.  Equal sets are one member throughout, however many texts
 have them.
+
+Members of a bucket meet in stars.  First each is compared with a centre: the
+member that shares buckets with the most others, as an original does among its
+edited copies.  What is still apart then looks for centres of its own: in each
+turn, every member outside the largest group of its bucket is compared with the
+few members of other groups whose signatures are nearest to its own.  Turns end
+when one adds no link.  So the number of pairs grows with the members, not with
+their square.  Pairs are first judged by their signatures, and linked only if
+their full sets overlap enough.
 """
 
 from __future__ import annotations
@@ -23,22 +25,24 @@ from itertools import chain, pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.components import connected_components
-from ..session import broadcast_if_small, scratch_path, stored
+from ..session import broadcast_if_small, scratch_path, stored, temporary_tables
 
 WORDS = 5
 SIMILAR_PERCENT = 75
 #: Members of a bucket that one task compares with as many others.
 BLOCK_ROWS = 4000
+#: Members that one is compared with in a turn; None compares all that can be similar.
+NEAREST = 8
 _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 SIGNED = T.StructType([
     T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()),
     T.StructField("buckets", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
-_PAIRS = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
+_NEAR = T.StructType([T.StructField("item", T.BinaryType()), T.StructField("centre", T.BinaryType()), T.StructField("share", T.DoubleType())])
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -146,59 +150,102 @@ def _full_set(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([pa.ListArray.from_arrays(begins, hashes.view(np.int64)) for hashes, begins in found])
 
 
-def _confirmed(edges: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) of ``edges`` whose full sets overlap enough."""
-    side = lambda name: sets.select(F.col("item").alias(name), F.col("shingles").alias(f"of_{name}"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - shared
-    # The narrow edges travel to the members' sets; only the result is shuffled, to meet the other ends.
-    narrow = broadcast_if_small(stored(edges.select("a", "b"), "edges"))
-    return stored(side("b").join(narrow, "b").join(side("a"), "a").where(100 * shared >= percent * union).select("a", "b"), "links")
+def _needed(least: float, sizes: np.ndarray, bins: int) -> np.ndarray:
+    """The share of equal bins that a pair of similarity ``least`` nearly always reaches.
 
+    It lies five standard deviations below, with half of the bins or shingles
+    counted as independent; for sets of few shingles it is below 0.
+    """
+    return least - 5 * np.sqrt(least * (1 - least) / (np.minimum(sizes, bins) / 2))
 
-def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` with their ``group``, of the buckets that have more than one, and the number ``n`` of members there."""
-    known = stored(members.join(groups, F.col("item") == F.col("node"), "left")
-                   .withColumn("group", F.coalesce("component", "item")).drop("node", "component"), "members")
-    mixed = (known.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-             .where("low < high").select("bucket", "n"))
-    return stored(known.join(stored(mixed, "mixed-buckets"), "bucket"), "apart")
+
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _can_be_similar(percent: int):
+    @F.arrow_udf(T.BooleanType())
+    def judged(a: pa.Array, b: pa.Array, sizes: pa.Array) -> pa.Array:
+        if not len(a):
+            return pa.array([], pa.bool_())
+        left, right = _sketches(a), _sketches(b)
+        return pa.array((left == right).mean(axis=1) >= _needed(percent / 100, sizes.to_numpy(), left.shape[1]))
+
+    return judged
+
+
+class _Corpus:
+    """Texts and their distinct sets: ``sets`` has (item, text_key, size, buckets, sketch), ``item`` being the digest of a set."""
+
+    def __init__(self, texts: DataFrame, sets: DataFrame, percent: int):
+        self.texts, self.sets, self.percent = texts, sets, percent
+
+    def _joined(self, edges: DataFrame, rows: DataFrame, value: str) -> DataFrame:
+        """``edges`` (item, centre) with ``value`` of both ends; the narrow edges travel to the wide rows."""
+        side = lambda end: rows.select(F.col("item").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in (value, "size")])
+        ends = broadcast_if_small(stored(edges.select(F.col("centre")).distinct(), "centres"))
+        return side("item").join(broadcast_if_small(edges), "item").join(side("centre").join(ends, "centre", "left_semi"), "centre")
+
+    def linked(self, edges: DataFrame) -> DataFrame:
+        """(a, b) of the ``edges`` (item, centre) whose full sets overlap enough."""
+        near = self._joined(stored(edges.select("item", "centre"), "edges"), self.sets, "sketch")
+        fit = F.least("size_item", "size_centre") * 100 >= F.greatest("size_item", "size_centre") * self.percent
+        judged = _can_be_similar(self.percent)("sketch_item", "sketch_centre", F.least("size_item", "size_centre"))
+        possible = stored(near.where(fit).where(judged).select("item", "centre"), "possible-edges")
+        ends = stored(possible.select(F.explode(F.array("item", "centre")).alias("item")).distinct(), "ends")
+        keys = broadcast_if_small(stored(self.sets.join(broadcast_if_small(ends), "item").select("item", "size", "text_key"), "text-keys"))
+        # Any text of a set gives the set; rows that repeat a text are dropped before they are read as shingles.
+        whole = self.texts.select(_text_key().alias("text_key"), "text").join(keys, "text_key").dropDuplicates(["item"])
+        full = stored(whole.select("item", "size", _full_set("text").alias("shingles")), "shingles")
+        shared = F.size(F.array_intersect("shingles_item", "shingles_centre"))
+        union = F.col("size_item") + F.col("size_centre") - shared
+        return stored(self._joined(possible, full, "shingles").where(100 * shared >= self.percent * union)
+                      .select(F.col("item").alias("a"), F.col("centre").alias("b")), "links")
+
+
+def _text_key():
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    """(item, centre, weight) for each member and the heaviest of its bucket."""
+    """(item, centre) for each member and the heaviest of the centres of its buckets."""
     centres = members.groupBy("bucket").agg(F.max(F.struct("weight", "item")).alias("top"))
     return (members.join(stored(centres, "centres"), "bucket").where(F.col("item") != F.col("top.item"))
-            .select("item", F.col("top.item").alias("centre"), "top.weight"))
-
+            .groupBy("item").agg(F.max("top")["item"].alias("centre")))
 
-def _edges(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("item", "centre").alias("a"), F.greatest("item", "centre").alias("b")).distinct()
 
+def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their ``group``, of the buckets that have more than one, and the number ``n`` of members there."""
+    grouped = members.join(broadcast_if_small(groups), F.col("item") == F.col("node"), "left")
+    known = grouped.select("bucket", "item", F.coalesce("component", "item").alias("group"))
+    mixed = (known.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+             .where("low < high").select("bucket", "n"))
+    return known.join(broadcast_if_small(stored(mixed, "mixed-buckets")), "bucket")
 
-def _possible(percent: int):
-    """Pairs of different groups that can be similar, by their sizes and signatures.
 
-    The share of equal bins of a similar pair lies near its similarity.  A pair is
-    passed over if the share is five standard deviations below ``percent``, with
-    half of the bins or shingles counted as independent; sets of few shingles never are.
-    """
+def _nearest(percent: int, most: int | None):
+    """For members outside the largest group of their tile, those of other groups with the nearest signatures."""
     least = percent / 100
 
     def compared(batches):
         """Rows come sorted by bucket, tile and block; one tile is held at a time."""
         def finish(table: pa.Table):
-            item, group, size, block = (table[c].to_numpy() for c in ("item", "group", "size", "block"))
-            sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(len(item), -1)
-            needed = least - 5 * np.sqrt(least * (1 - least) / (np.minimum(size, sketch.shape[1]) / 2))
+            item, size, block = table["item"].to_pylist(), table["size"].to_numpy(), table["block"].to_numpy()
+            group = table["group"].combine_chunks().dictionary_encode().indices.to_numpy()
+            sketch = _sketches(table["sketch"])
+            needed, largest = _needed(least, size, sketch.shape[1]), np.bincount(group).argmax()
             second = int(np.searchsorted(block, block[-1])) if block[0] != block[-1] else 0
-            for i in range(second or len(item) - 1):
-                others = slice(second or i + 1, None)
+            found = []
+            for i in np.flatnonzero(group != largest).tolist():
+                others = slice(0, None) if not second else slice(second, None) if i < second else slice(0, second)
                 fit = (group[others] != group[i]) & (np.minimum(size[others], size[i]) >= least * np.maximum(size[others], size[i]) - 1e-6)
                 at = np.flatnonzero(fit) + others.start
-                at = at[(sketch[at] == sketch[i]).mean(axis=1) >= np.minimum(needed[at], needed[i])]
-                if len(at):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.minimum(item[at], item[i])), pa.array(np.maximum(item[at], item[i]))], _PAIRS.names)
+                share = (sketch[at] == sketch[i]).mean(axis=1)
+                near = np.flatnonzero(share >= np.minimum(needed[at], needed[i]))
+                near = near[np.argsort(-share[near], kind="stable")[:most]]
+                found += [(item[i], item[j], s) for j, s in zip(at[near].tolist(), share[near].tolist())]
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), (pa.binary(), pa.binary(), pa.float64()))], _NEAR.names)
 
         held = None
         for batch in batches:
@@ -215,59 +262,57 @@ def _possible(percent: int):
     return compared
 
 
-def _remaining(members: DataFrame, sketches: DataFrame, percent: int, block_rows: int) -> DataFrame:
-    """(a, b) for all pairs of different groups in a bucket that can be similar."""
-    dealt = (members.withColumn("blocks", F.ceil(F.col("n") / block_rows).cast("int"))
+def _own_centres(apart: DataFrame, sets: DataFrame, percent: int, most: int | None, block_rows: int) -> DataFrame:
+    """(item, centre) for the members that are still apart and those nearest to them, over all buckets they share."""
+    dealt = (apart.withColumn("blocks", F.ceil(F.col("n") / block_rows).cast("int"))
              .withColumn("block", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("tile", F.least("block", "other").cast("long") * F.col("blocks") + F.greatest("block", "other")))
-    return (dealt.join(sketches, "item").repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "block")
-            .select("bucket", "tile", "block", "item", "group", "size", "sketch").mapInArrow(_possible(percent), _PAIRS).distinct())
-
-
-def _groups(members: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, block_rows: int) -> DataFrame:
-    """(node, component) of the items that similar pairs within buckets connect; ``members`` has (item, size, weight, bucket)."""
-    # At first each text meets only the heaviest of its centres, which joins most groups of copies.
-    best = _stars(members).groupBy("item").agg(F.max(F.struct("weight", "centre"))["centre"].alias("centre"))
-    links = _confirmed(_edges(best), sets, percent)
-    groups = stored(connected_components(links), "groups")
-    for candidates in (lambda apart: _edges(_stars(apart)), lambda apart: _remaining(apart, sketches, percent, block_rows)):
-        found = _confirmed(candidates(_apart(members, groups)), sets, percent)
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = stored(connected_components(links), "groups")
-    return groups
+    near = (dealt.join(sets.select("item", "size", "sketch"), "item").repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "block")
+            .select("bucket", "tile", "block", "item", "group", "size", "sketch").mapInArrow(_nearest(percent, most), _NEAR).distinct())
+    if most is None:
+        return near
+    order = Window.partitionBy("item").orderBy(F.desc("share"), "centre")
+    return near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
 
 
-def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILAR_PERCENT, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILAR_PERCENT, nearest: int | None = NEAREST,
+                  block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``texts`` without ``text``, with ``n_shingles`` and ``group``.
 
     Texts whose sets overlap by ``percent`` or more are linked; ``group`` is a
-    number shared by all texts that links connect, and null for texts without
+    digest shared by all texts that links connect, and null for texts without
     words, which are linked with nothing.  ``bands`` and ``rows`` decide which
     pairs are found: a pair of similarity s shares a bucket with the chance
-    1 - (1 - s^rows)^bands.
+    1 - (1 - s^rows)^bands.  ``nearest=None`` compares all pairs of a bucket that
+    no other link joins; it is slower where a bucket is large.
+
+    ``texts`` is read several times, so it must give the same rows each time.
     """
     spark = texts.sparkSession
-    path = scratch_path(spark, "signed-texts")
-    carried = [c for c in texts.columns if c != "text"]
-    (texts.withColumn("item", F.monotonically_increasing_id()).withColumn("signed", _signer(bands, rows)("text"))
-     .select(*carried, "item", "text", "signed.*").write.option("compression", "zstd").parquet(path))
-    signed = spark.read.parquet(path)
-
-    sets_of = stored(signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("item").alias("first")), "sets")
-    firsts = sets_of.select(F.col("first").alias("item"))
-    spread = stored(signed.select("item", F.col("n_shingles").alias("size"), "buckets").join(firsts, "item")
-                    .select("item", "size", F.explode("buckets").alias("bucket")), "buckets")
-    shared = stored(spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
-    met = stored(spread.join(shared, "bucket"), "met")
-    weights = stored(met.groupBy("item").agg(F.sum("n").alias("weight")), "weights")
-    members = stored(met.drop("n").join(weights, "item"), "members")
-
-    needed = broadcast_if_small(weights.select("item"))
-    sets = stored(signed.select("item", "text").join(needed, "item", "left_semi")
-                  .select("item", _full_set("text").alias("shingles")), "shingles")
-    groups = _groups(members, signed.select("item", "sketch"), sets, percent, block_rows)
-    grouped = stored(sets_of.join(groups, F.col("first") == F.col("node"), "left")
-                     .select("set_key", F.coalesce("component", "first").alias("group")), "set-groups")
-    return signed.select(*carried, "n_shingles", "set_key").join(grouped, "set_key", "left").drop("set_key")
+    result = scratch_path(spark, "similar-texts")
+    with temporary_tables(spark):
+        carried = [c for c in texts.columns if c != "text"]
+        signed = stored(texts.withColumn("signed", _signer(bands, rows)("text")).withColumn("text_key", _text_key())
+                        .select(*carried, "text_key", "signed.*"), "signed-texts")
+        sets = stored(signed.where("n_shingles > 0").select(F.col("set_key").alias("item"), "text_key", F.col("n_shingles").alias("size"), "buckets", "sketch")
+                      .dropDuplicates(["item"]), "sets")
+        spread = sets.select("item", F.explode("buckets").alias("bucket"))
+        shared = stored(spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
+        met = stored(spread.join(broadcast_if_small(shared), "bucket"), "met")
+        weights = stored(met.groupBy("item").agg(F.sum("n").alias("weight")), "weights")
+        members = met.drop("n").join(broadcast_if_small(weights), "item")
+
+        corpus = _Corpus(texts, sets, percent)
+        links = corpus.linked(_stars(members))
+        groups = stored(connected_components(links), "groups")
+        while True:
+            found = corpus.linked(_own_centres(_apart(met.drop("n"), groups), sets, percent, nearest, block_rows))
+            if found.isEmpty():
+                break
+            links = links.union(found)
+            groups = stored(connected_components(links), "groups")
+            if nearest is None:
+                break
+        grouped = signed.join(broadcast_if_small(groups), F.col("set_key") == F.col("node"), "left")
+        return stored(grouped.select(*carried, "n_shingles", F.coalesce("component", "set_key").alias("group")), "similar-texts", result)

@@ -81,11 +81,36 @@ def test_edited_copies_that_are_near_their_original_only(spark):
 
 def test_blocks_cover_all_pairs_of_a_bucket(spark):
     """30 members of two to a group, with equal signatures."""
-    members = spark.createDataFrame([(i, i // 2, 100, 7, 30) for i in range(30)], "item long, group long, size long, bucket long, n long")
-    sketches = spark.createDataFrame([(i, bytearray(128)) for i in range(30)], "item long, sketch binary")
+    name = lambda i: bytearray([i])
+    members = spark.createDataFrame([(name(i), name(i // 2), 7, 30) for i in range(30)], "item binary, group binary, bucket long, n long")
+    sets = spark.createDataFrame([(name(i), 100, bytearray(256)) for i in range(30)], "item binary, size long, sketch binary")
     for block_rows in (4, 100):
-        found = shingled._remaining(members, sketches, 75, block_rows).collect()
-        assert sorted((r.a, r.b) for r in found) == [(a, b) for a, b in combinations(range(30), 2) if a // 2 != b // 2]
+        found = shingled._own_centres(members, sets, 75, None, block_rows).collect()
+        pairs = {tuple(sorted((r.item[0], r.centre[0]))) for r in found}
+        assert pairs == {(a, b) for a, b in combinations(range(30), 2) if a // 2 != b // 2}
+        few = shingled._own_centres(members, sets, 75, 3, block_rows).collect()
+        assert len(few) <= 3 * 30 and len({r.item[0] for r in few}) >= 28
+
+
+def test_all_pairs_give_the_same_groups(spark):
+    """Made-up words: chains of texts that each change a little more."""
+    draw, texts = random.Random(11), []
+    for chain in range(6):
+        words = [f"c{chain}-{i}" for i in range(120)]
+        for step in range(12):
+            texts.append(" ".join(words))
+            words[draw.randrange(120)] = f"new{chain}-{step}"
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
+    groups = lambda nearest: sorted(sorted(r.ids) for r in shingled.similar_texts(rows, 40, 5, nearest=nearest)
+                                    .groupBy("group").agg(F.collect_list("id").alias("ids")).collect())
+    assert groups(1) == groups(None) == [list(range(12 * i, 12 * i + 12)) for i in range(6)]
+
+
+def test_helper_columns_keep_columns_of_the_same_name(spark):
+    docs = spark.createDataFrame([(1, "a b", "kept"), (2, "a b", "gone"), (3, "c", "kept")], "doc_id long, text string, text_sha256 string")
+    for drop in (near_documents.drop_near_duplicates, exact_copies.drop_exact_copies):
+        left = drop(docs)
+        assert left.columns == docs.columns and {(r.doc_id, r.text_sha256) for r in left.collect()} == {(1, "kept"), (3, "kept")}
 
 
 def test_near_documents_without_ids_or_rows(spark):
