@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -69,10 +71,33 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_OPEN_SCOPES: ContextVar[tuple[list[str], ...]] = ContextVar("open_scopes", default=())
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    if scopes := _OPEN_SCOPES.get():
+        scopes[-1].append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession):
+    """Folders that `scratch_path` and `stored` make inside are removed at the end.
+
+    Name a table that must stay before the block, and write it inside.
+    """
+    made: list[str] = []
+    token = _OPEN_SCOPES.set((*_OPEN_SCOPES.get(), made))
+    try:
+        yield
+    finally:
+        _OPEN_SCOPES.reset(token)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -81,13 +106,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder as Parquet and read it back.
+def stored(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` once to the shared folder, or to the new folder ``path``, as Parquet and read it back.
 
     Cuts lineage like a checkpoint, and lets a join on a hot key see a plain
     table, so that adaptive execution can split its partitions.
     """
-    path = scratch_path(df.sparkSession, name)
+    path = path or scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
