@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tokenizers import Tokenizer
 
 #: Entries that a task remembers; when full, the memory starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 #: Control characters that ``str.split`` takes for white space and the vocabulary's rules for symbols.
 _CONTROL = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile("[^\\S\x1c-\x1f]+")
