@@ -26,8 +26,9 @@ INTENT_ORDER = ["ask", "create", "edit", "run", "search"]
 # Words that tell what a message is about; each list is looked up word by word.
 FAULT_WORDS = ["bug", "error", "crash", "crashes", "broken", "fails", "failed", "failure", "wrong", "exception"]
 WISH_WORDS = ["feature", "support", "wish", "improvement", "option", "enhancement"]
-WRITING_VERBS = ["write", "draft", "compose", "summarize", "rewrite", "rephrase", "translate", "proofread"]
-USAGE_WORDS = ["documentation", "docs", "manual", "guide", "tutorial", "instructions", "readme", "reference"]
+# A message asks for writing if it says so, or orders one of these to be made or changed.
+WRITE = "write"
+TEXT_KINDS = ["letter", "email", "text", "note", "article", "story", "poem", "essay"]
 
 
 def _any_word(words: list[str]) -> str:
@@ -75,17 +76,17 @@ def reports_or_wishes(text) -> Column:
 
 def asks_for_writing(text) -> Column:
     """True for a message that asks to have a text written or reworked."""
-    return _has_any(text, WRITING_VERBS)
+    orders = INTENT_WORDS["create"][0] + INTENT_WORDS["edit"][0]
+    return _has_any(text, [WRITE]) | (_has_any(text, orders) & _has_any(text, TEXT_KINDS))
 
 
 def asks_for_usage(text) -> Column:
-    """True for a question that names documentation, or that asks how to do something."""
-    asked = intent_label(text)["intent"] == "ask"
-    return asked & (_has_any(text, USAGE_WORDS) | F.array_contains(F.slice(_words(text), 1, 2), "how"))
+    """True for a question that documentation answers: how to do something."""
+    return (intent_label(text)["intent"] == "ask") & F.array_contains(F.slice(_words(text), 1, 2), "how")
 
 
 def leading_command(text) -> Column:
     """The first sentence, if its first word is a verb that orders something; else null."""
-    orders = WRITING_VERBS + [w for words, _ in INTENT_WORDS.values() for w in words]
+    orders = [WRITE] + [w for words, _ in INTENT_WORDS.values() for w in words]
     sentence = F.trim(F.get(F.split(F.ltrim(col_of(text)), r"[.!?\n]", 2), 0))
     return F.when(F.get(_words(sentence), 0).isin(orders), sentence)
