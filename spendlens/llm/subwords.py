@@ -1,47 +1,32 @@
 """Subword encoding and decoding with a byte-pair vocabulary.
 
-The vocabulary is one of lower-cased words whose last symbol carries an
-end-of-word mark.  A pair of neighbouring symbols that occurs inside no
-vocabulary entry can never be merged across, so it marks a certain cut: a word
-is cut at all such pairs, the fragments are merged independently, and their ids
-are concatenated.  Words recur, so each task keeps the ids of those it met
-lately.
+The vocabulary is one of lower-cased words that end with a mark.  Two
+neighbouring bytes that occur inside no vocabulary entry can never be merged
+across, so they mark a certain cut: texts are cut at all such pairs, the
+fragments are merged independently, and their ids are concatenated.  The cuts of
+a whole text come from one look-up of its byte pairs in a table.
 """
 
 from __future__ import annotations
 
-import heapq
 import json
 import re
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 from tokenizers import Tokenizer
 
-#: Entries that a task remembers; when full, the memory starts anew.
-REMEMBERED = 100_000
-#: Control characters that ``str.split`` takes for white space and the vocabulary's rules for symbols.
-_CONTROL = re.compile("[\x1c-\x1f]")
-_SPACE = re.compile("[^\\S\x1c-\x1f]+")
-#: Symbols up to which a fragment is merged by looking through all its pairs; longer ones keep a heap.
-SHORT = 64
+from .token_files import latin_words
 
-
-class _Memory(dict):
-    def __init__(self, make):
-        super().__init__()
-        self.make = make
-
-    def __missing__(self, key):
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[key] = value = self.make(key)
-        return value
+#: Characters that stand for the end of a word and for a cut within one.
+END, CUT = "\0", "\1"
+#: Fragments from this length on are merged by the tokenizers library, whose time for them doesn't grow with the square.
+LONG_FRAGMENT = 1000
 
 
 class SubwordCoder:
@@ -51,94 +36,51 @@ class SubwordCoder:
         with open(path, encoding="utf-8") as f:
             stored = json.load(f)
         model = stored["model"]
-        self.end = model["end_of_word_suffix"]
-        self.ids: dict[str, int] = model["vocab"]
-        self.ranks = {tuple(pair): rank for rank, pair in enumerate(model["merges"])}
+        vocabulary, mark = model["vocab"], model["end_of_word_suffix"]
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        spare = iter(range(256, 512))
+        self.byte_of = {chr(b if b in shown else next(spare)): b for b in range(256)}
         self.special = {t["content"]: t["id"] for t in stored["added_tokens"]}
-        self.tokens = {i: t for t, i in [*self.ids.items(), *self.special.items()]}
-        self.joined = {pair for token in self.ids for pair in self._pairs(token)}
+        self.tokens = {i: t for t, i in [*vocabulary.items(), *self.special.items()]}
         self.split_special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        rules = Tokenizer.from_file(path)
-        self.normalize, self.split_words = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
-        # The vocabulary's own rule for words, as it reads for lower-cased ASCII.
-        rule = stored["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.ascii_words = re.compile(rule.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"), re.ASCII).findall
-        self.words = _Memory(self._encode_word)
-        self.chunks = _Memory(self._encode_chunk)
-
-    def _symbols(self, word: str) -> list[str]:
-        return [*word[:-1], word[-1] + self.end]
-
-    def _pairs(self, token: str):
-        symbols = self._symbols(token.removesuffix(self.end)) if token.endswith(self.end) and token != self.end else token
-        return zip(symbols, symbols[1:])
-
-    def _merge(self, fragment: list[str]) -> tuple[int, ...]:
-        """Ids of one fragment: the lowest-ranked, then leftmost neighbouring pair merges first."""
-        return self._merge_short(fragment) if len(fragment) <= SHORT else self._merge_long(fragment)
-
-    def _merge_short(self, fragment: list[str]) -> tuple[int, ...]:
-        parts, rank, never = list(fragment), self.ranks.get, len(self.ranks)
-        ranks = [rank(pair, never) for pair in zip(parts, parts[1:])]
-        while ranks and (least := min(ranks)) < never:
-            i = ranks.index(least)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), never)
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), never)
-        return tuple([self.ids[p] for p in parts])
-
-    def _merge_long(self, fragment: list[str]) -> tuple[int, ...]:
-        parts, n = list(fragment), len(fragment)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        rank_at = lambda i: self.ranks.get((parts[i], parts[after[i]])) if i >= 0 and after[i] < n else None
-        waiting = [(rank, i) for i in range(n - 1) if (rank := rank_at(i)) is not None]
-        heapq.heapify(waiting)
-        while waiting:
-            rank, i = heapq.heappop(waiting)
-            if parts[i] is None or rank_at(i) != rank:
-                continue
-            gone = after[i]
-            parts[i], parts[gone], after[i] = parts[i] + parts[gone], None, after[gone]
-            if after[i] < n:
-                before[after[i]] = i
-            for j in (before[i], i):
-                if (rank := rank_at(j)) is not None:
-                    heapq.heappush(waiting, (rank, j))
-        return tuple(self.ids[p] for p in parts if p is not None)
-
-    def _encode_word(self, word: str) -> tuple[int, ...]:
-        symbols = self._symbols(word)
-        if self.joined.issuperset(zip(symbols, symbols[1:])):
-            return self._merge(symbols)
-        ids, start = [], 0
-        for i, pair in enumerate(zip(symbols, symbols[1:]), 1):
-            if pair not in self.joined:
-                ids += self._merge(symbols[start:i])
-                start = i
-        return (*ids, *self._merge(symbols[start:]))
-
-    def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
-        """Ids of a stretch without white space."""
-        if chunk.isascii() and chunk.isprintable():
-            words = self.ascii_words(chunk.lower())
-        else:
-            words = [word for word, _ in self.split_words(self.normalize(chunk))]
-        if len(words) == 1:
-            return self.words[words[0]]
-        return tuple(chain.from_iterable(map(self.words.__getitem__, words)))
+        self.library = Tokenizer.from_file(path)
+        self.library.no_padding()
+        self.library.no_truncation()
+
+        ranks, self.joined = {}, np.zeros((256, 256), bool)
+        for token, i in vocabulary.items():
+            body = token.removesuffix(mark)
+            entry = bytes(map(self.byte_of.__getitem__, body)) + (END.encode() if body != token else b"")
+            ranks[entry] = i
+            self.joined[list(entry[:-1]), list(entry[1:])] = True
+        # A word's last symbol takes the mark before anything else: the ids of single symbols are the lowest.
+        ranks[END.encode()] = 1 + max(vocabulary.values())
+        self.merge = tiktoken.Encoding("words", pat_str=f"[^{END}{CUT}]+{END}?", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def _words(self, text: str) -> list[str]:
+        if (words := latin_words(text)) is not None:
+            return words
+        split = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
+        return [bytes(map(self.byte_of.__getitem__, word)).decode() for word, _ in split]
+
+    def _encode_part(self, text: str) -> list[int]:
+        """Ids of a text without special tokens."""
+        if END not in text and CUT not in text:
+            data = np.frombuffer(END.join([*self._words(text), ""]).encode(), np.uint8)
+            if not len(data):
+                return []
+            within = (data[:-1] != ord(END)) & (data[1:] & 0xC0 != 0x80)  # not between words, nor inside a character
+            cuts = np.flatnonzero(within & ~self.joined[data[:-1], data[1:]]) + 1
+            ends = np.sort(np.concatenate([[0], cuts, np.flatnonzero(data == ord(END)) + 1]))
+            if np.diff(ends).max() < LONG_FRAGMENT:
+                return self.merge(np.insert(data, cuts, ord(CUT)).tobytes().decode())
+        return self.library.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str | None) -> np.ndarray:
-        ids = []
+        ids: list[int] = []
         for part in self.split_special.split(text or "") if self.split_special else [text or ""]:
-            if part in self.special:
-                ids.append((self.special[part],))
-            else:
-                chunks = filter(None, _SPACE.split(part)) if _CONTROL.search(part) else part.split()
-                ids.append(chain.from_iterable(map(self.chunks.__getitem__, chunks)))
-        return np.fromiter(chain.from_iterable(ids), np.int32)
+            ids += [self.special[part]] if part in self.special else self._encode_part(part)
+        return np.array(ids, np.int32)
 
     def decode(self, ids) -> str:
         return " ".join(map(self.tokens.__getitem__, ids))

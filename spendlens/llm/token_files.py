@@ -46,6 +46,11 @@ _WORD_END = "\0"
 _LONG_WORD = 1000
 
 
+def latin_words(text: str) -> list[str] | None:
+    """The words of a text as the vocabulary's rule for them has it, lower-cased; None if the text needs the library's own rule."""
+    return None if _UNUSUAL.search(text) else _WORDS.findall(text.lower())
+
+
 @cache
 def word_encoder(path: str):
     """A function from a text to its ids, for the vocabulary of words with end marks at ``path``.
@@ -76,10 +81,9 @@ def word_encoder(path: str):
     plain.no_truncation()
 
     def encode(text: str) -> list[int]:
-        if not _UNUSUAL.search(text):
-            words = _WORDS.findall(text.lower())
-            if max(map(len, words), default=0) < _LONG_WORD:
-                return fast.encode_ordinary(_WORD_END.join([*words, ""]))
+        words = latin_words(text)
+        if words is not None and max(map(len, words), default=0) < _LONG_WORD:
+            return fast.encode_ordinary(_WORD_END.join([*words, ""]))
         return plain.encode(text, add_special_tokens=False).ids
 
     return encode
