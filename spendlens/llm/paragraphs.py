@@ -1,27 +1,26 @@
-"""Paragraphs that recur across and within documents, word for word or nearly.
+"""Paragraphs and passages that recur across and within documents, word for word or nearly.
 
-Documents are cut at line ends.  Paragraphs of at least ``least_words`` words are
-compared by MinHash banding with bands tuned for recall, colliding ones are
-confirmed by the exact overlap of their five-word shingles, and of each group
-that links connect the first paragraph stays.
+Documents are cut at line ends, with neighbouring short lines taken together.
+Passages that recur inside otherwise different paragraphs are cut out as
+paragraphs of their own.  All are compared by MinHash banding with bands tuned
+for recall, colliding ones are confirmed by the exact overlap of their five-word
+shingles, and of each group that links connect the first paragraph stays.
 """
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import stored
+from ..session import broadcast_if_small, scratch_path, stored, temporary_tables
+from .passages import paragraph_spans, recurring_passages
 from .shingles import SIMILAR_PERCENT, similar_texts
 
 #: A pair of similarity 0.75 shares one of 16 buckets of 3 bins with a chance of 0.9998.
 BANDS, ROWS = 16, 3
 LEAST_WORDS = 20
-_LINE = re.compile(r"[^\r\n]+")
 _PARAGRAPHS = T.ArrayType(T.StructType([
     T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("text", T.StringType())]))
 
@@ -31,28 +30,39 @@ def _paragraphs(least_words: int):
 
     @F.arrow_udf(_PARAGRAPHS)
     def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"start": m.start(), "end": m.end(), "text": m[0]} for m in _LINE.finditer(t.as_py() or "")
-                          if len(m[0].split()) >= least_words] for t in texts], kind)
+        return pa.array([[{"start": start, "end": end, "text": text[start:end]} for start, end in paragraph_spans(text, least_words)]
+                         for text in (t.as_py() or "" for t in texts)], kind)
 
     return cut
 
 
 def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """One row per paragraph that has an equal or similar one elsewhere.
+    """One row per paragraph, or passage inside one, that has an equal or similar one elsewhere.
 
     Columns: ``doc_id``, ``start`` and ``end`` (code points, end exclusive),
     ``n_shingles``, ``group_id`` (the smallest document id of the group),
-    ``group_size`` and ``removed``: false for the first paragraph of a group, by
-    document id, then position, true for the others.  Rows with a null id come
-    last.  Of repeated rows with the same id, all first paragraphs stay.  Null
-    and short texts have no paragraphs; other columns are not carried.
+    ``group_size`` and ``removed``: false for the first of a group, by document
+    id, then position, true for the others.  A passage is left out where the
+    paragraph around it belongs to the same group; if that recurs in another
+    group, both are listed, so spans may overlap.  Rows with a null id
+    come last.  Of repeated rows with the same id, all first paragraphs stay.
+    Null texts and texts of fewer than ``least_words`` words have no paragraphs;
+    other columns are not carried.
     """
-    cut = (docs.select("doc_id", F.explode(_paragraphs(least_words)("text")).alias("p"))
-           .select("doc_id", "p.start", "p.end", "p.text"))
-    found = similar_texts(cut, BANDS, ROWS, percent)
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start")
-    groups = stored(found.groupBy("group").agg(F.count("*").alias("group_size"), F.min(place).alias("first"))
-                    .where("group_size > 1"), "paragraph-groups")
-    return found.join(groups, "group").select(
-        "doc_id", "start", "end", "n_shingles", F.col("first.doc_id").alias("group_id"), "group_size",
-        (~place.eqNullSafe(F.col("first"))).alias("removed"))
+    spark = docs.sparkSession
+    result = scratch_path(spark, "repeated-paragraphs")
+    with temporary_tables(spark):
+        whole = (docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.explode(_paragraphs(least_words)("text")).alias("p"))
+                 .select("doc_id", "p.start", "p.end", "p.text", F.xxhash64("text_id", "p.start").alias("around"), F.lit(False).alias("inside")))
+        inside = recurring_passages(docs, least_words).withColumn("inside", F.lit(True))
+        found = similar_texts(whole.unionByName(inside), BANDS, ROWS, percent)
+        several = stored(found.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group"), "paragraph-groups")
+        found = stored(found.join(broadcast_if_small(several), "group"), "similar-paragraphs")
+        covered = found.where("not inside").select("group", "around")
+        found = found.where("not inside").unionByName(found.where("inside").join(covered, ["group", "around"], "left_anti"))
+        place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "start")
+        groups = stored(found.groupBy("group").agg(F.count("*").alias("group_size"), F.min(place).alias("first"))
+                        .where("group_size > 1"), "group-firsts")
+        return stored(found.join(groups, "group").select(
+            "doc_id", "start", "end", "n_shingles", F.col("first.doc_id").alias("group_id"), "group_size",
+            (~place.eqNullSafe(F.col("first"))).alias("removed")), "repeated-paragraphs", result)

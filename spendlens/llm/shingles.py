@@ -45,7 +45,7 @@ SIGNED = T.StructType([
 _NEAR = T.StructType([T.StructField("item", T.BinaryType()), T.StructField("centre", T.BinaryType()), T.StructField("share", T.DoubleType())])
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
     """64-bit values scattered evenly, one to one."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -69,8 +69,8 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     total = width.astype(np.uint64)
     for i in range(WORDS):
         there = width > i
-        total[there] += _mixed(hashes[first[there] + i] + _WEIGHTS[i]) * _WEIGHTS[i]
-    total = _mixed(total)
+        total[there] += mixed(hashes[first[there] + i] + _WEIGHTS[i]) * _WEIGHTS[i]
+    total = mixed(total)
     order = np.lexsort((total, owner))
     owner, total = owner[order], total[order]
     fresh = np.ones(len(total), bool)
@@ -81,7 +81,7 @@ def shingle_sets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 @cache
 def _borrowed(bins: int) -> np.ndarray:
     """For each turn and bin, the bin to borrow from."""
-    return (_mixed(np.arange(64 * bins, dtype=np.uint64) + np.uint64(1)) % np.uint64(bins)).astype(int).reshape(64, bins)
+    return (mixed(np.arange(64 * bins, dtype=np.uint64) + np.uint64(1)) % np.uint64(bins)).astype(int).reshape(64, bins)
 
 
 def signatures(hashes: np.ndarray, begins: np.ndarray, bins: int) -> np.ndarray:
@@ -107,11 +107,11 @@ def band_keys(signed: np.ndarray, bands: int, rows: int) -> np.ndarray:
     parts = signed[:, :bands * rows].reshape(-1, bands, rows)
     key = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (len(parts), 1))
     for i in range(rows):
-        key = _mixed(key * _WEIGHTS[0] + parts[:, :, i])
+        key = mixed(key * _WEIGHTS[0] + parts[:, :, i])
     return key.view(np.int64)
 
 
-def _portions(texts: pa.Array):
+def portions(texts: pa.Array):
     """The texts in lists of about a megabyte, so that memory doesn't grow with a batch."""
     portion, held = [], 0
     for text in texts:
@@ -130,7 +130,7 @@ def _signer(bands: int, rows: int):
     @F.arrow_udf(SIGNED)
     def signed(texts: pa.Array) -> pa.Array:
         parts = []
-        for portion in _portions(texts):
+        for portion in portions(texts):
             hashes, begins = shingle_sets(portion)
             sizes = np.diff(begins).astype(np.int64)
             keys = [xxhash.xxh128_digest(hashes[a:b]) if b > a else None for a, b in pairwise(begins)]
@@ -146,7 +146,7 @@ def _signer(bands: int, rows: int):
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _full_set(texts: pa.Array) -> pa.Array:
-    found = [shingle_sets(portion) for portion in _portions(texts)]
+    found = [shingle_sets(portion) for portion in portions(texts)]
     return pa.concat_arrays([pa.ListArray.from_arrays(begins, hashes.view(np.int64)) for hashes, begins in found])
 
 
@@ -195,7 +195,7 @@ class _Corpus:
         ends = stored(possible.select(F.explode(F.array("item", "centre")).alias("item")).distinct(), "ends")
         keys = broadcast_if_small(stored(self.sets.join(broadcast_if_small(ends), "item").select("item", "size", "text_key"), "text-keys"))
         # Any text of a set gives the set; rows that repeat a text are dropped before they are read as shingles.
-        whole = self.texts.select(_text_key().alias("text_key"), "text").join(keys, "text_key").dropDuplicates(["item"])
+        whole = self.texts.select(text_key().alias("text_key"), "text").join(keys, "text_key").dropDuplicates(["item"])
         full = stored(whole.select("item", "size", _full_set("text").alias("shingles")), "shingles")
         shared = F.size(F.array_intersect("shingles_item", "shingles_centre"))
         union = F.col("size_item") + F.col("size_centre") - shared
@@ -203,7 +203,7 @@ class _Corpus:
                       .select(F.col("item").alias("a"), F.col("centre").alias("b")), "links")
 
 
-def _text_key():
+def text_key():
     return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
 
 
@@ -218,9 +218,9 @@ def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` with their ``group``, of the buckets that have more than one, and the number ``n`` of members there."""
     grouped = members.join(broadcast_if_small(groups), F.col("item") == F.col("node"), "left")
     known = grouped.select("bucket", "item", F.coalesce("component", "item").alias("group"))
-    mixed = (known.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
-             .where("low < high").select("bucket", "n"))
-    return known.join(broadcast_if_small(stored(mixed, "mixed-buckets")), "bucket")
+    divided = (known.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
+               .where("low < high").select("bucket", "n"))
+    return known.join(broadcast_if_small(stored(divided, "mixed-buckets")), "bucket")
 
 
 def _nearest(percent: int, most: int | None):
@@ -293,7 +293,7 @@ def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILA
     result = scratch_path(spark, "similar-texts")
     with temporary_tables(spark):
         carried = [c for c in texts.columns if c != "text"]
-        signed = stored(texts.withColumn("signed", _signer(bands, rows)("text")).withColumn("text_key", _text_key())
+        signed = stored(texts.withColumn("signed", _signer(bands, rows)("text")).withColumn("text_key", text_key())
                         .select(*carried, "text_key", "signed.*"), "signed-texts")
         sets = stored(signed.where("n_shingles > 0").select(F.col("set_key").alias("item"), "text_key", F.col("n_shingles").alias("size"), "buckets", "sketch")
                       .dropDuplicates(["item"]), "sets")

@@ -166,6 +166,27 @@ def test_repeated_paragraphs(spark):
     assert paragraphs.repeated_paragraphs(docs.limit(0)).count() == 0
 
 
+def test_passages_inside_other_lines(spark):
+    """Made-up texts of random words share passages of 50 words in the middle of long lines or wrapped into short ones."""
+    draw = random.Random(8)
+    fill = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    texts, planted = [], {}
+    for passage in range(40):
+        shared = fill(50)
+        for copy in range(3):
+            words = shared.split()
+            inside = "\n".join(" ".join(words[i:i + 9]) for i in range(0, 50, 9)) if copy == 2 else shared
+            texts.append(f"{fill(70)} {inside} {fill(60)}\n{fill(30)}")
+            planted[len(texts) - 1] = passage
+    clean = range(len(texts), len(texts) + 40)
+    texts += [fill(150) for _ in clean] + [None, "", "a " * 5000, "\n" * 50]
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame([(i, t, "k", 1) for i, t in enumerate(texts)], DOCS)).collect()
+    assert all(planted[r.doc_id] == planted[r.group_id] for r in found)
+    whole = {r.doc_id for r in found if len(texts[r.doc_id][r.start:r.end].split()) >= 20 and r.group_size >= 3}
+    assert len(whole & {i for i in planted if i % 3 < 2}) >= 0.95 * 80
+    assert {r.removed for r in found if r.doc_id % 3 == 1} == {True}
+
+
 def test_near_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(6)
     rows, label = [], {}
