@@ -111,17 +111,20 @@ def write_refreshed_delivery(spark: SparkSession, base_dir: str, out_dir: str, e
     return log.read("delivery", batch)
 
 
-def spread_over_dates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each planned placement's budget and impressions spread evenly over its flight days."""
-    p = Tables(spark, base_dir).plan_placements
-    ok = p.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
-                 & (F.col("end_date") >= F.col("start_date")))
+def planned_days(plan: DataFrame, *keep: str) -> DataFrame:
+    """``keep`` and one ``day`` of each planned placement's flight, with an even share of its budget and impressions."""
+    ok = plan.where(F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("end_date") >= F.col("start_date")))
     n = (F.datediff("end_date", "start_date") + 1).cast("double")
-    return ok.select("plan_row_id", F.explode(F.sequence("start_date", "end_date")).alias("day"),
+    return ok.select(*keep, F.explode(F.sequence("start_date", "end_date")).alias("day"),
                      (F.col("planned_net_cost") / n).alias("planned_net_cost"),
                      (F.col("planned_impressions") / n).alias("planned_impressions"))
 
 
+def spread_over_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each planned placement's budget and impressions spread evenly over its flight days."""
+    return planned_days(Tables(spark, base_dir).plan_placements, "plan_row_id")
+
+
 VIDEO_QUARTILES = ["views_25", "views_50", "views_75", "views_100"]
 
 

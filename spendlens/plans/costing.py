@@ -73,10 +73,9 @@ def write_costed_delivery(spark: SparkSession, base_dir: str, out_dir: str) -> R
     return log
 
 
-def campaign_vendor_cost_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per campaign and vendor: delivery, costs after caps and fees, CPM and CPC."""
-    c = costed_facts(spark, base_dir)
-    out = (c.groupBy("campaign", "vendor")
+def cost_report(facts: DataFrame) -> DataFrame:
+    """Per campaign and vendor of costed facts: delivery, costs after caps and fees, CPM and CPC."""
+    out = (facts.groupBy("campaign", "vendor")
            .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
                 F.sum("net_cost").alias("net_cost"), F.sum("net_cost_final").alias("net_cost_final"),
                 F.sum("agency_fee").alias("agency_fee"), F.sum("total_cost").alias("total_cost")))
@@ -86,6 +85,11 @@ def campaign_vendor_cost_report(spark: SparkSession, base_dir: str) -> DataFrame
         F.try_divide(F.col("net_cost_final"), F.nullif(F.col("clicks"), F.lit(0.0))).alias("cpc"))
 
 
+def campaign_vendor_cost_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each campaign and vendor delivered and cost."""
+    return cost_report(costed_facts(spark, base_dir))
+
+
 def cost_unit_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivery rows priced by unit-rate buy models; other rows keep the reported cost."""
     e = cost.with_unit_rate_cost(enriched_facts(spark, base_dir))
