@@ -9,31 +9,16 @@ shingles, and of each group that links connect the first paragraph stays.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import broadcast_if_small, scratch_path, stored, temporary_tables
-from .passages import paragraph_spans, recurring_passages
+from .passages import recurring_passages
 from .shingles import SIMILAR_PERCENT, similar_texts
 
 #: A pair of similarity 0.75 shares one of 16 buckets of 3 bins with a chance of 0.9998.
 BANDS, ROWS = 16, 3
 LEAST_WORDS = 20
-_PARAGRAPHS = T.ArrayType(T.StructType([
-    T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("text", T.StringType())]))
-
-
-def _paragraphs(least_words: int):
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("text", pa.string())]))
-
-    @F.arrow_udf(_PARAGRAPHS)
-    def cut(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"start": start, "end": end, "text": text[start:end]} for start, end in paragraph_spans(text, least_words)]
-                         for text in (t.as_py() or "" for t in texts)], kind)
-
-    return cut
 
 
 def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -52,10 +37,7 @@ def repeated_paragraphs(docs: DataFrame, least_words: int = LEAST_WORDS, percent
     spark = docs.sparkSession
     result = scratch_path(spark, "repeated-paragraphs")
     with temporary_tables(spark):
-        whole = (docs.select("doc_id", F.xxhash64("text").alias("text_id"), F.explode(_paragraphs(least_words)("text")).alias("p"))
-                 .select("doc_id", "p.start", "p.end", "p.text", F.xxhash64("text_id", "p.start").alias("around"), F.lit(False).alias("inside")))
-        inside = recurring_passages(docs, least_words).withColumn("inside", F.lit(True))
-        found = similar_texts(whole.unionByName(inside), BANDS, ROWS, percent)
+        found = similar_texts(recurring_passages(docs, least_words), BANDS, ROWS, percent)
         several = stored(found.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group"), "paragraph-groups")
         found = stored(found.join(broadcast_if_small(several), "group"), "similar-paragraphs")
         covered = found.where("not inside").select("group", "around")

@@ -5,53 +5,79 @@ than those around it.  The cuts depend on nothing but the nearest words, so a
 passage falls into the same pieces in every text that has it.  Pieces that occur
 more than once are joined back into runs; a run ends where the number of
 occurrences changes, that is where another text stops sharing it.
+
+Paragraphs without any piece that recurs are left out from here on.  Two similar
+paragraphs nearly always share one: their edges are cuts too.
 """
 
 from __future__ import annotations
 
-import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import broadcast_if_small, stored
-from .shingles import mixed, portions, text_key
+from .shingles import mixed, text_key
 
 #: A cut is the smallest hash among this many words on either side; pieces have about twice as many words.
 REACH = 3
-_LINE = re.compile(r"[^\r\n]+")
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_PIECES = T.ArrayType(T.StructType([
-    T.StructField("paragraph", T.IntegerType()), T.StructField("paragraph_end", T.IntegerType()), T.StructField("place", T.IntegerType()),
-    T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("words", T.IntegerType()),
-    T.StructField("digest", T.LongType())]))
-_ARROW_PIECES = pa.list_(pa.struct([(f.name, pa.int64() if f.name == "digest" else pa.int32()) for f in _PIECES.elementType]))
-
-
-def paragraph_spans(text: str, least_words: int) -> list[tuple[int, int]]:
-    """Lines of at least ``least_words`` words, and runs of shorter lines that together have as many."""
-    found, short, words = [], None, 0
-
-    def close():
-        if words >= least_words:
-            found.append(short)
-
-    for line in _LINE.finditer(text):
-        n = len(_WORD.findall(line[0]))
-        if n >= least_words:
-            close()
-            found.append(line.span())
-            short, words = None, 0
-        elif n:
-            short, words = (short[0] if short else line.start(), line.end()), words + n
-    close()
+PORTION_BYTES = 1 << 20
+_FIELDS = ["paragraph", "paragraph_end", "place", "start", "end", "words", "digest"]
+_PIECES = T.ArrayType(T.StructType([T.StructField(f, T.LongType() if f == "digest" else T.IntegerType()) for f in _FIELDS]))
+
+
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and where each begins."""
+    begins = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[begins[0]:begins[-1]]
+    return data, begins - begins[0]
+
+
+def _words(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Start, end and hash of each word, and its text and line.  A to Z count as lower case."""
+    letter = (data != 32) & ((data < 9) | (data > 13))
+    fresh = letter.copy()
+    fresh[1:] &= ~letter[:-1]
+    first = begins[:-1][begins[:-1] < len(data)]
+    fresh[first] = letter[first]
+    starts, used = np.flatnonzero(fresh), np.flatnonzero(letter)
+    at = np.searchsorted(used, starts)
+    lengths = np.diff(np.append(at, len(used)))
+    within = np.arange(len(used)) - np.repeat(at, lengths)
+    low = data[used].astype(np.uint64)
+    low[(low >= 65) & (low <= 90)] += np.uint64(32)
+    hashes = np.add.reduceat(mixed(low + (within.astype(np.uint64) << np.uint64(8))), at) if len(at) else low
+    return (starts, starts + lengths, hashes, np.searchsorted(begins, starts, "right") - 1,
+            np.cumsum((data == 10) | (data == 13))[starts])
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """True where a row differs from the one before in any column, and for the first."""
+    found = np.ones(len(columns[0]), bool)
+    found[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
     return found
 
 
+def _paragraphs(text: np.ndarray, line: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The paragraph of each word, and whether it has ``least_words`` words.
+
+    A paragraph is a line of so many words, or a run of shorter lines of one text.
+    """
+    fresh = _changes(text, line)
+    of_line = np.cumsum(fresh) - 1
+    counts = np.bincount(of_line)
+    long = counts >= least_words
+    begins = _changes(text[fresh]) | long
+    begins[1:] |= long[:-1]
+    paragraph = (np.cumsum(begins) - 1)[of_line]
+    return paragraph, (np.bincount(paragraph) >= least_words)[paragraph]
+
+
 def _cuts(hashes: np.ndarray, paragraph: np.ndarray) -> np.ndarray:
     """The words at which pieces begin; the first word of a paragraph always does."""
     def beside(values, by, missing):
@@ -70,43 +96,55 @@ def _cuts(hashes: np.ndarray, paragraph: np.ndarray) -> np.ndarray:
     return np.flatnonzero(lowest)
 
 
-def _pieces_of(texts: list[str | None], least_words: int) -> pa.ListArray:
-    spans, sizes, places, hashes, begins = [], [], [], [], [0]
-    for text in texts:
-        for start, end in paragraph_spans(text or "", least_words):
-            found = [word.span() for word in _WORD.finditer(text, start, end)]
-            spans.append((start, end))
-            sizes.append(len(found))
-            places += found
-            hashes += map(xxhash.xxh64_intdigest, text[start:end].encode("utf-8", "replace").lower().split())
-        begins.append(len(spans))
-    if not spans:
-        return pa.array([[] for _ in texts], _ARROW_PIECES)
-    hashed, paragraph = np.array(hashes, np.uint64), np.repeat(np.arange(len(spans)), sizes)
-    cuts = _cuts(hashed, paragraph)
-    last = np.append(cuts[1:], len(hashed)) - 1
-    within = np.arange(len(hashed)) - np.repeat(cuts, last - cuts + 1)
-    digest = np.add.reduceat(mixed(hashed + within.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), cuts)
-    owner, placed, span = paragraph[cuts], np.array(places, np.int32), np.array(spans, np.int32)
-    first = np.searchsorted(owner, np.arange(len(spans) + 1))  # the first piece of each paragraph
-    columns = [span[owner, 0], span[owner, 1], (np.arange(len(cuts)) - first[owner]).astype(np.int32), placed[cuts, 0], placed[last, 1],
-               (last - cuts + 1).astype(np.int32), digest.view(np.int64)]
-    return pa.ListArray.from_arrays(first[np.array(begins)].astype(np.int32), pa.StructArray.from_arrays(
-        [pa.array(c) for c in columns], fields=list(_ARROW_PIECES.value_type)))
+def _pieces_of(texts: pa.Array, least_words: int) -> pa.ListArray:
+    data, begins = _bytes(texts)
+    start, end, hashes, text, line = _words(data, begins)
+    if len(start):
+        paragraph, enough = _paragraphs(text, line, least_words)
+        start, end, hashes, text, paragraph = (c[enough] for c in (start, end, hashes, text, paragraph))
+    if not len(start):
+        return pa.array([[]] * len(texts), _ARROW_PIECES)
+    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    start, end = (characters[c] - characters[begins[text]] for c in (start, end))
+    cuts = _cuts(hashes, paragraph)
+    last = np.append(cuts[1:], len(hashes)) - 1
+    within = np.arange(len(hashes)) - np.repeat(cuts, last - cuts + 1)
+    digest = np.add.reduceat(mixed(hashes + within.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), cuts)
+    first = np.flatnonzero(_changes(paragraph[cuts]))  # the first piece of each paragraph
+    sizes = np.diff(np.append(first, len(cuts)))
+    columns = [np.repeat(start[cuts[first]], sizes), np.repeat(end[last[first + sizes - 1]], sizes), np.arange(len(cuts)) - np.repeat(first, sizes),
+               start[cuts], end[last], last - cuts + 1]
+    return pa.ListArray.from_arrays(np.searchsorted(text[cuts], np.arange(len(texts) + 1)).astype(np.int32), pa.StructArray.from_arrays(
+        [*(pa.array(c.astype(np.int32)) for c in columns), pa.array(digest.view(np.int64))], fields=list(_ARROW_PIECES.value_type)))
+
+
+_ARROW_PIECES = pa.list_(pa.struct([(f, pa.int64() if f == "digest" else pa.int32()) for f in _FIELDS]))
 
 
 def _pieces(least_words: int):
     @F.arrow_udf(_PIECES)
     def cut(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_pieces_of(portion, least_words) for portion in portions(texts)])
+        if not len(texts):
+            return pa.array([], _ARROW_PIECES)
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        begins = _bytes(texts)[1]
+        bounds = sorted({0, len(texts), *np.searchsorted(begins, np.arange(PORTION_BYTES, begins[-1], PORTION_BYTES)).tolist()})
+        return pa.concat_arrays([_pieces_of(texts.slice(a, b - a), least_words) for a, b in pairwise(bounds)])
 
     return cut
 
 
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+    return pa.array([[text[a:b] for text in [t.as_py()] for a, b in zip(s.as_py(), e.as_py())]
+                     for t, s, e in zip(texts, starts, ends)], pa.list_(pa.string()))
+
+
 def recurring_passages(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id``, ``start``, ``end`` and ``text`` of passages of ``least_words`` or more words that recur within paragraphs.
+    """Paragraphs of ``least_words`` or more words that share a piece with others, and the passages inside that recur word for word.
 
-    ``around`` names the paragraph: a hash of the text's ``xxhash64`` and the paragraph's start.  Whole paragraphs are left out.  Offsets are code points, the end exclusive.
+    Columns: ``doc_id``, ``start``, ``end`` (code points, end exclusive), ``text``,
+    ``inside``: true for passages, and ``around``: a hash that names the paragraph.
     Up to a few words at either end of a passage may be missing from its span.
     Equal rows give equal passages; null texts have none.
     """
@@ -119,9 +157,14 @@ def recurring_passages(docs: DataFrame, least_words: int) -> DataFrame:
     fresh = ~((F.lag("place").over(order) == F.col("place") - 1) & (F.lag("n").over(order) == F.col("n")))
     runs = (shared.withColumn("fresh", F.coalesce(fresh, F.lit(True)).cast("int")).withColumn("run", F.sum("fresh").over(order))
             .groupBy("text_key", "paragraph", "paragraph_end", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"))
-            .where(F.col("words") >= least_words).where("start > paragraph or end < paragraph_end"))
-    places = broadcast_if_small(stored(runs.select("text_key", "paragraph", "start", "end"), "runs"))
-    found = docs.select("doc_id", "text", text_key().alias("text_key")).join(places, "text_key")
-    return stored(found.select("doc_id", "start", "end", F.expr("substring(text, start + 1, end - start)").alias("text"),
-                               F.xxhash64(F.xxhash64("text"), "paragraph").alias("around")), "passages")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")))
+    passage = (F.col("words") >= least_words) & ((F.col("start") > F.col("paragraph")) | (F.col("end") < F.col("paragraph_end")))
+    whole = F.struct("paragraph", F.col("paragraph").alias("start"), F.col("paragraph_end").alias("end"), F.lit(False).alias("inside"))
+    inner = F.when(passage, F.struct("paragraph", "start", "end", F.lit(True).alias("inside")))
+    # The places of one text: their number is bounded by its length.
+    places = stored(runs.select("text_key", F.explode(F.array_compact(F.array(whole, inner))).alias("place"))
+                    .groupBy("text_key").agg(F.collect_set("place").alias("places")), "places")
+    found = docs.select("doc_id", "text", text_key().alias("text_key")).join(broadcast_if_small(places), "text_key")
+    cut = found.select("doc_id", "text_key", F.explode(F.arrays_zip("places", _cut_out("text", "places.start", "places.end").alias("text"))).alias("p"))
+    return stored(cut.select("doc_id", "p.places.start", "p.places.end", "p.text", "p.places.inside",
+                             F.xxhash64("text_key", "p.places.paragraph").alias("around")), "passages")
