@@ -148,7 +148,9 @@ def recurring_passages(docs: DataFrame, least_words: int) -> DataFrame:
     Up to a few words at either end of a passage may be missing from its span.
     Equal rows give equal passages; null texts have none.
     """
-    pieces = docs.select(text_key().alias("text_key"), F.explode(_pieces(least_words)("text")).alias("piece")).select("text_key", "piece.*")
+    # The key is worked out below the explode: once per text, not once per piece.
+    pieces = (docs.select(text_key().alias("text_key"), _pieces(least_words)("text").alias("pieces"))
+              .select("text_key", F.explode("pieces").alias("piece")).select("text_key", "piece.*"))
     often = stored(pieces.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1"), "recurring-pieces")
     # Copies of a text have the same pieces: one of each is enough to find the runs.
     shared = (pieces.join(broadcast_if_small(often), "digest").repartition("text_key", "paragraph")
