@@ -128,12 +128,13 @@ def test_unique_texts_stay_beside_near_copies_with_their_id(spark):
     assert sorted(r.text for r in left.collect()) == ["A B C", "alone here", "another one"]
 
 
-@pytest.mark.parametrize("capacity", [50_000, 2])
-def test_exact_copies_equal_grouping(spark, capacity):
+@pytest.mark.parametrize("capacity, key_bits", [(50_000, 64), (2, 64), (2, 3), (5, 1)])
+def test_exact_copies_equal_grouping(spark, capacity, key_bits):
+    """Keys of few bits make different texts collide."""
     texts = [None, "", " ", "a b", "ab", "a  b", "c", "C", "é😀 x", "é😀x", *(f"t {i % 9}" for i in range(30))]
     body = [re.sub(r"[\x20\x09-\x0D]+", "", t or "") for t in texts]
     docs = spark.createDataFrame([(i, t, "k", 1) for i, t in enumerate(texts)], DOCS)
-    rows = exact_copies.exact_copies(docs, capacity).collect()
+    rows = exact_copies.exact_copies(docs, capacity, key_bits).collect()
     assert len(rows) == len(texts)
     for r in rows:
         same = [i for i, b in enumerate(body) if b == body[r.doc_id]]
@@ -142,6 +143,18 @@ def test_exact_copies_equal_grouping(spark, capacity):
         assert r.text_sha256 == hashlib.sha256(body[r.doc_id].encode()).hexdigest()
 
 
+def test_directory_names_one_bucket_for_each_slot(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "k", 1) for i in range(400)], DOCS)
+    index = exact_copies.copy_index(docs, capacity=20)
+    slots = index.directory.collect()
+    assert len({r.slot for r in slots}) == len(slots) <= 2 ** index.depth
+    assert all(r.slot >> (index.depth - r.depth) == r.bucket for r in slots)
+    sizes = {(r.depth, r.bucket): r["count"] for r in index.entries.groupBy("depth", "bucket").count().collect()}
+    assert sum(sizes.values()) == 400 and max(sizes.values()) <= 20
+    assert sizes.keys() == {(r.depth, r.bucket) for r in slots}
+    assert index.chains.isEmpty()
+
+
 def test_one_row_stays_of_repeated_rows(spark):
     rows = [(1, "same text", "k", 1)] * 3 + [(2, "sametext", "k", 1), (1, "other", "k", 1), (None, "no id", "k", 1)]
     docs = spark.createDataFrame(rows, DOCS)
