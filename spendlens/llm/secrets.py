@@ -32,6 +32,8 @@ class Rule:
     least: int  # characters that the group must have
 
 
+#: Numbers that are added up in one list.
+BLOCK = 100
 #: Version of RULES in the ledger; raise it with every change of a rule.
 RULES_VERSION = 1
 RULES = [
@@ -41,22 +43,44 @@ RULES = [
 ]
 
 
+def _bound(value: Column, body) -> Column:
+    """``body(value)``, with ``value`` worked out once however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running_totals(numbers: Column) -> Column:
+    """The total up to each number of an array.
+
+    Each step copies the list that it adds to, so totals are made for blocks of
+    numbers, and added to those of the blocks before.
+    """
+    def totals(part: Column, base: Column) -> Column:
+        return F.aggregate(part, F.array(base), lambda made, x: F.concat(made, F.array(F.element_at(made, -1) + x)))
+
+    def joined(blocks: Column) -> Column:
+        bases = totals(F.transform(blocks, lambda part: F.aggregate(part, F.lit(0), lambda a, x: a + x)), F.lit(0))
+        return F.flatten(F.transform(F.arrays_zip(blocks.alias("part"), F.slice(bases, 1, F.size(blocks)).alias("base")),
+                                     lambda b: F.slice(totals(b["part"], b["base"]), 2, BLOCK)))
+
+    in_blocks = lambda n: F.transform(F.sequence(F.lit(0), F.floor(F.size(n) / BLOCK).cast("int")), lambda i: F.slice(n, i * BLOCK + 1, BLOCK))
+    return _bound(numbers, lambda n: _bound(in_blocks(n), joined))
+
+
 def _rule_spans(text: Column, rule: Rule) -> Column:
     """Spans of one rule: the text between matches and the matches themselves give the offsets."""
-    parts = F.arrays_zip(
+    parts = F.transform(F.arrays_zip(
         F.split(text, rule.pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("hit"),
-        F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"))
+        F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value")),
+        lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.coalesce(F.length(p["hit"]), F.lit(0)).alias("hit"), F.length(p["value"]).alias("value")))
     nothing = F.array().cast(SPANS)
 
-    def step(state, part):
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
-        span = F.struct(F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"))
-        found = F.when(F.length(part["value"]) >= rule.least, F.concat(state["found"], F.array(span))).otherwise(state["found"])
-        return F.struct(end.alias("at"), found.alias("found"))
+    def spans(parts: Column) -> Column:
+        ends = _running_totals(F.transform(parts, lambda p: p["gap"] + p["hit"]))
+        long_enough = F.filter(F.arrays_zip(parts.alias("part"), ends.alias("end")), lambda x: x["part"]["value"] >= rule.least)
+        return F.transform(long_enough, lambda x: F.struct(
+            F.lit(rule.kind).alias("kind"), (x["end"] - x["part"]["hit"]).alias("start"), x["end"].alias("end")))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("found")), step, lambda state: state["found"])
-    return F.when(text.rlike(rule.pattern), spans).otherwise(nothing)
+    return F.when(text.rlike(rule.pattern), _bound(parts, spans)).otherwise(nothing)
 
 
 def secret_spans(text: Column, rules: list[Rule] | None = None) -> Column:
@@ -94,4 +118,5 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: list[Rule] | None = No
     (unseen.select("blob", F.lit(version).alias("rules_version"), secret_spans(F.col("text"), rules).alias("secret_spans"))
      .write.mode("append").parquet(ledger))
     paths = versions.drop("blob", "secret_spans").withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
-    return paths.join(_read_ledger(spark, ledger, version), "blob")
+    # Scans that ran at the same time may both have added a blob.
+    return paths.join(_read_ledger(spark, ledger, version).dropDuplicates(["blob"]), "blob")

@@ -92,6 +92,13 @@ def test_secrets_and_ledger(spark, tmp_path):
     assert secrets.scan_secrets(versions.limit(0), ledger).count() == 0
 
 
+def test_secrets_of_a_text_full_of_them(spark):
+    """Made-up digests and tokens, 15,000 in one text."""
+    text = " ".join(f"token=abc{i:04d}" if i % 5 == 0 else f"{i:032x}" for i in range(15_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert docs.select(spans.listed(secrets.secret_spans(docs["text"]))).first()[0] == plain_secrets(text)
+
+
 def secrets_column():
     from pyspark.sql import functions as F
 
