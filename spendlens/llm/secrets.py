@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import stored
 from .spans import SPANS
 
 
@@ -119,4 +120,5 @@ def scan_secrets(versions: DataFrame, ledger: str, rules: list[Rule] | None = No
      .write.mode("append").parquet(ledger))
     paths = versions.drop("blob", "secret_spans").withColumn("blob", F.sha2(F.coalesce("text", F.lit("")), 256))
     # Scans that ran at the same time may both have added a blob.
-    return paths.join(_read_ledger(spark, ledger, version).dropDuplicates(["blob"]), "blob")
+    findings = stored(_read_ledger(spark, ledger, version).dropDuplicates(["blob"]), "findings")
+    return paths.join(findings, "blob")
