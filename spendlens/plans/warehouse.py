@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.placements import token
-from ..session import scratch_path
+from ..session import scratch_path, stored
 from ..streaming import tables as vt
 from ..tables import Tables
 from .costing import costed_facts
@@ -182,7 +182,8 @@ def load_warehouse(spark: SparkSession, base_dir: str, out_dir: str,
     Upload records and dimension rows are never deleted, since events of other
     batches refer to them.  An event keeps the batch that last changed it.
     """
-    export = prepare_export(spark, base_dir)
+    # Every table below reads the export, so it is worked out once.
+    export = stored(prepare_export(spark, base_dir), "export")
     batch = upload_record(export, loaded_at)
     batch_id = batch.first()["batch_id"]
     dims = with_surrogate_ids(dimension_rows(export))
@@ -206,11 +207,11 @@ def load_warehouse(spark: SparkSession, base_dir: str, out_dir: str,
     for table, (rows, keys, values, stamps, scope) in plan.items():
         folder = f"{out_dir}/{table}"
         done = vt.versions(spark, folder)
-        stored = vt.latest(spark, folder)
-        if stored is None:
+        held = vt.latest(spark, folder)
+        if held is None:
             changes = rows.select(*keys, *values).withColumn("action", F.lit("insert"))
         else:
-            changes = diff_by_key(stored, rows, keys, values, scope=scope)
+            changes = diff_by_key(held, rows, keys, values, scope=scope)
         actions = ["insert", "update", "delete"] if scope else ["insert", "update"]
         changes = changes.where(F.col("action").isin(actions))
         for stamp in stamps:
@@ -219,8 +220,8 @@ def load_warehouse(spark: SparkSession, base_dir: str, out_dir: str,
         for action in ["insert", "update", "delete"]:
             counts[f"{table}_{action}"] = changes.where(F.col("action") == action).count()
         columns = values + stamps
-        snapshot = (changes.select(*keys, *columns) if stored is None
-                    else next_snapshot(stored, changes, keys, columns))
+        snapshot = (changes.select(*keys, *columns) if held is None
+                    else next_snapshot(held, changes, keys, columns))
         vt.write_version(snapshot, folder, done[-1] + 1 if done else 0)
         changes.unpersist()
     return counts
