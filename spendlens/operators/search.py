@@ -62,9 +62,18 @@ def top_k(scores: DataFrame, k: int, group: str = "item_id", score: str = "score
             .withColumn("rank", F.col("rank").cast("int")))
 
 
+def asked_postings(doc_post: DataFrame, query_post: DataFrame) -> DataFrame:
+    """The postings of terms that queries ask for, dealt by document.
+
+    Sums per query and document then need no further shuffle, in which a common
+    term would have a row for every query and document.
+    """
+    return doc_post.join(bounded_side(query_post.select("term").distinct()), "term", "left_semi").repartition("doc_id")
+
+
 def keyword_scores(doc_post: DataFrame, query_post: DataFrame) -> DataFrame:
     """Distinct shared words per (item_id, doc_id), long numbers counting extra."""
-    hits = query_post.select("item_id", "term").join(doc_post.select("doc_id", "term"), "term")
+    hits = asked_postings(doc_post.select("doc_id", "term"), query_post).join(query_post.select("item_id", "term"), "term")
     points = F.when(F.col("term").rlike(LONG_NUMBER), 1 + LONG_NUMBER_BONUS).otherwise(1)
     return hits.groupBy("item_id", "doc_id").agg(F.sum(points).cast("long").alias("score"))
 
@@ -95,10 +104,10 @@ def tfidf_weights(doc_post: DataFrame, doc_len: DataFrame, df: DataFrame, n_docs
 def cosine_scores(weights: DataFrame, query_post: DataFrame, df: DataFrame, n_docs: int) -> DataFrame:
     """Cosine between each query's tf-idf vector (corpus idf) and each document's."""
     idf = F.log((F.lit(float(n_docs)) + IDF_EPSILON) / (F.col("df") + IDF_EPSILON))
-    q = query_post.join(df, "term").select("item_id", "term", (F.col("qtf") * idf).alias("qw"))
-    q_norm = q.groupBy("item_id").agg(F.sqrt(F.sum(F.col("qw") * F.col("qw"))).alias("qn"))
+    q = bounded_side(query_post.join(df, "term").select("item_id", "term", (F.col("qtf") * idf).alias("qw")))
+    q_norm = bounded_side(q.groupBy("item_id").agg(F.sqrt(F.sum(F.col("qw") * F.col("qw"))).alias("qn")))
     d_norm = weights.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("dn"))
-    dots = (q.join(weights, "term").groupBy("item_id", "doc_id")
+    dots = (asked_postings(weights, query_post).join(q, "term").groupBy("item_id", "doc_id")
             .agg(F.sum(F.col("qw") * F.col("weight")).alias("dot")))
     scored = dots.join(q_norm, "item_id").join(d_norm, "doc_id")
     score = F.try_divide(F.col("dot"), F.col("qn") * F.col("dn"))
@@ -112,8 +121,8 @@ def bm25_scores(doc_post: DataFrame, doc_len: DataFrame, df: DataFrame, query_po
     idf = F.log(1 + (n - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.lit(k1) * (1 - b + b * F.col("length") / F.lit(avg_len if avg_len > 0 else 1.0))
     term_score = idf * F.col("tf") * (k1 + 1) / (F.col("tf") + norm)
-    per_term = (query_post.select("item_id", "term")
-                .join(doc_post, "term").join(df, "term").join(doc_len, "doc_id"))
+    asked = bounded_side(query_post.select("item_id", "term").join(df, "term"))
+    per_term = asked_postings(doc_post, query_post).join(doc_len, "doc_id").join(asked, "term")
     return (per_term.groupBy("item_id", "doc_id").agg(F.sum(term_score).alias("score"))
             .where(F.col("score") > 0))
 

@@ -2,8 +2,7 @@
 queries (keyword, TF-IDF cosine, BM25 and their blend) and chat-message
 labelling.
 
-Search jobs build the postings of the corpus once, cut their lineage with a
-reliable checkpoint, and score every query against every document that shares
+Search jobs build the postings of the corpus once, store them, and score every query against every document that shares
 a term with it.
 """
 
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.messages import asks_for_usage, asks_for_writing, intent_label, leading_command, reports_or_wishes
 from ..operators import search as s
-from ..session import materialize
+from ..session import bounded_side, broadcast_if_small, stored
 from ..tables import Tables
 
 TOP_K = 5
@@ -28,16 +27,18 @@ class Corpus:
 
     def __init__(self, documents: DataFrame):
         tokens = s.tokenized(documents)
-        self.postings = materialize(s.postings(tokens))
-        self.lengths = materialize(s.lengths(tokens))
-        self.df = s.document_frequency(self.postings)
-        self.n_docs, self.avg_len = s.corpus_stats(self.lengths)
+        # Dealt by document, so that sums over its terms are nearly done before they are shuffled.
+        self.postings = stored(s.postings(tokens.repartition("doc_id")), "postings")
+        lengths = stored(s.lengths(tokens), "lengths")
+        self.lengths = broadcast_if_small(lengths)
+        self.df = broadcast_if_small(stored(s.document_frequency(self.postings), "document-frequency"))
+        self.n_docs, self.avg_len = s.corpus_stats(lengths)
 
 
 def _queries(benchmark: DataFrame) -> DataFrame:
     q = s.tokenized(benchmark, id_col="item_id")
-    return (q.select("item_id", F.explode("tokens").alias("term"))
-            .groupBy("item_id", "term").agg(F.count("*").alias("qtf")))
+    return bounded_side(q.select("item_id", F.explode("tokens").alias("term"))
+                        .groupBy("item_id", "term").agg(F.count("*").alias("qtf")))
 
 
 def tokenize_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -92,13 +93,16 @@ def hybrid_search(spark: SparkSession, base_dir: str, k: int = TOP_K,
     """Keyword, BM25 and cosine scores, each scaled by its best, blended; the k best."""
     t = Tables(spark, base_dir)
     c = Corpus(t.documents)
-    queries = materialize(_queries(t.benchmark))
-    keyword = s.scaled_by_best(s.keyword_scores(c.postings, queries).where(F.col("score") > 0), "keyword")
-    bm25 = s.scaled_by_best(s.top_k(_bm25(c, queries), candidates).drop("rank"), "bm25")
-    cosine = s.scaled_by_best(s.top_k(_cosine(c, queries), candidates).drop("rank"), "cosine")
-    blended = s.blend({"keyword": (keyword, BLEND_WEIGHTS["keyword"]),
-                       "bm25": (bm25, BLEND_WEIGHTS["bm25"]),
-                       "cosine": (cosine, BLEND_WEIGHTS["cosine"])})
+    queries = _queries(t.benchmark)
+    bm25 = stored(s.top_k(_bm25(c, queries), candidates).drop("rank"), "bm25-best")
+    cosine = stored(s.top_k(_cosine(c, queries), candidates).drop("rank"), "cosine-best")
+    # All other documents have only a keyword score, so no more than k of them can be among the k best.
+    words = s.keyword_scores(c.postings, queries).where(F.col("score") > 0)
+    met = stored(bm25.select("item_id", "doc_id").union(cosine.select("item_id", "doc_id")).distinct(), "candidates")
+    keyword = stored(s.top_k(words, k + 2 * candidates).drop("rank")
+                     .unionByName(words.join(broadcast_if_small(met), ["item_id", "doc_id"], "left_semi")).distinct(), "keyword-best")
+    blended = s.blend({name: (s.scaled_by_best(scores, name), BLEND_WEIGHTS[name])
+                       for name, scores in {"keyword": keyword, "bm25": bm25, "cosine": cosine}.items()})
     return s.top_k(blended, k).select("item_id", "rank", "doc_id", "score")
 
 
