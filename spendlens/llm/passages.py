@@ -26,7 +26,7 @@ from .shingles import mixed, text_key
 
 #: A cut is the smallest hash among this many words on either side; pieces have about twice as many words.
 REACH = 3
-PORTION_BYTES = 1 << 20
+PORTION_BYTES = 1 << 18
 _FIELDS = ["paragraph", "paragraph_end", "place", "start", "end", "words", "digest"]
 _PIECES = T.ArrayType(T.StructType([T.StructField(f, T.LongType() if f == "digest" else T.IntegerType()) for f in _FIELDS]))
 
