@@ -11,9 +11,10 @@ Members of a bucket meet in stars.  First each is compared with a centre: the
 member that shares buckets with the most others, as an original does among its
 edited copies.  What is still apart then looks for centres of its own: in each
 turn, every member outside the largest group of its bucket is compared with the
-few members of other groups whose signatures are nearest to its own.  Turns end
-when one adds no link.  So the number of pairs grows with the members, not with
-their square.  Pairs are first judged by their signatures, and linked only if
+few members of other groups whose signatures are nearest to its own.  When a
+turn adds no link, a last one compares all that are still apart and can be
+similar, so that no link is left out.  Members that are linked by then need no
+comparison, so the number of pairs stays far below their square.  Pairs are first judged by their signatures, and linked only if
 their full sets overlap enough.
 """
 
@@ -36,8 +37,10 @@ WORDS = 5
 SIMILAR_PERCENT = 75
 #: Members of a bucket that one task compares with as many others.
 BLOCK_ROWS = 4000
-#: Members that one is compared with in a turn; None compares all that can be similar.
+#: Members that one is compared with in a turn before the last; None compares all that can be similar at once.
 NEAREST = 8
+#: Pairs that a task holds before it hands them on.
+PAIRS_HELD = 1 << 15
 _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 SIGNED = T.StructType([
     T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()),
@@ -227,6 +230,9 @@ def _nearest(percent: int, most: int | None):
     """For members outside the largest group of their tile, those of other groups with the nearest signatures."""
     least = percent / 100
 
+    def as_batch(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), (pa.binary(), pa.binary(), pa.float64()))], _NEAR.names)
+
     def compared(batches):
         """Rows come sorted by bucket, tile and block; one tile is held at a time."""
         def finish(table: pa.Table):
@@ -244,8 +250,11 @@ def _nearest(percent: int, most: int | None):
                 near = np.flatnonzero(share >= np.minimum(needed[at], needed[i]))
                 near = near[np.argsort(-share[near], kind="stable")[:most]]
                 found += [(item[i], item[j], s) for j, s in zip(at[near].tolist(), share[near].tolist())]
+                if len(found) >= PAIRS_HELD:
+                    yield as_batch(found)
+                    found = []
             if found:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), (pa.binary(), pa.binary(), pa.float64()))], _NEAR.names)
+                yield as_batch(found)
 
         held = None
         for batch in batches:
@@ -284,8 +293,8 @@ def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILA
     digest shared by all texts that links connect, and null for texts without
     words, which are linked with nothing.  ``bands`` and ``rows`` decide which
     pairs are found: a pair of similarity s shares a bucket with the chance
-    1 - (1 - s^rows)^bands.  ``nearest=None`` compares all pairs of a bucket that
-    no other link joins; it is slower where a bucket is large.
+    1 - (1 - s^rows)^bands.  All pairs of a bucket that no other links join are
+    compared; with ``nearest=None`` at once, which is slower where a bucket is large.
 
     ``texts`` is read several times, so it must give the same rows each time.
     """
@@ -308,11 +317,13 @@ def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILA
         groups = stored(connected_components(links), "groups")
         while True:
             found = corpus.linked(_own_centres(_apart(met.drop("n"), groups), sets, percent, nearest, block_rows))
-            if found.isEmpty():
-                break
-            links = links.union(found)
-            groups = stored(connected_components(links), "groups")
+            added = not found.isEmpty()
+            if added:
+                links = links.union(found)
+                groups = stored(connected_components(links), "groups")
             if nearest is None:
                 break
+            if not added:
+                nearest = None
         grouped = signed.join(broadcast_if_small(groups), F.col("set_key") == F.col("node"), "left")
         return stored(grouped.select(*carried, "n_shingles", F.coalesce("component", "set_key").alias("group")), "similar-texts", result)
