@@ -12,9 +12,10 @@ member that shares buckets with the most others, as an original does among its
 edited copies.  What is still apart then looks for centres of its own: in each
 turn, every member outside the largest group of its bucket is compared with the
 few members of other groups whose signatures are nearest to its own.  When a
-turn adds no link, a last one compares all that are still apart and can be
-similar, so that no link is left out.  Members that are linked by then need no
-comparison, so the number of pairs stays far below their square.  Pairs are first judged by their signatures, and linked only if
+turn adds no link, members that had no more candidates than that are done.  The
+others are compared by their full sets with all of their buckets, so that no link
+is left out; those tasks hand on only links that join two groups, never the pairs
+they compared.  Pairs are first judged by their signatures, and linked only if
 their full sets overlap enough.
 """
 
@@ -37,6 +38,8 @@ WORDS = 5
 SIMILAR_PERCENT = 75
 #: Members of a bucket that one task compares with as many others.
 BLOCK_ROWS = 4000
+#: Shingles of those members, where full sets are compared.
+BLOCK_SHINGLES = 1 << 21
 #: Members that one is compared with in a turn before the last; None compares all that can be similar at once.
 NEAREST = 8
 #: Pairs that a task holds before it hands them on.
@@ -45,6 +48,7 @@ _WEIGHTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
 SIGNED = T.StructType([
     T.StructField("n_shingles", T.LongType()), T.StructField("set_key", T.BinaryType()),
     T.StructField("buckets", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
+_LINK = T.StructType([T.StructField("a", T.BinaryType()), T.StructField("b", T.BinaryType())])
 _NEAR = T.StructType([T.StructField("item", T.BinaryType()), T.StructField("centre", T.BinaryType()), T.StructField("share", T.DoubleType())])
 
 
@@ -189,17 +193,21 @@ class _Corpus:
         ends = broadcast_if_small(stored(edges.select(F.col("centre")).distinct(), "centres"))
         return side("item").join(broadcast_if_small(edges), "item").join(side("centre").join(ends, "centre", "left_semi"), "centre")
 
+    def full_sets(self, items: DataFrame) -> DataFrame:
+        """(item, size, shingles) of the stored ``items``."""
+        keys = broadcast_if_small(stored(self.sets.join(broadcast_if_small(items), "item").select("item", "size", "text_key"), "text-keys"))
+        # Any text of a set gives the set; rows that repeat a text are dropped before they are read as shingles.
+        whole = self.texts.select(text_key().alias("text_key"), "text").join(keys, "text_key").dropDuplicates(["item"])
+        return stored(whole.select("item", "size", _full_set("text").alias("shingles")), "shingles")
+
     def linked(self, edges: DataFrame) -> DataFrame:
-        """(a, b) of the ``edges`` (item, centre) whose full sets overlap enough."""
-        near = self._joined(stored(edges.select("item", "centre"), "edges"), self.sets, "sketch")
+        """(a, b) of the stored ``edges`` (item, centre) whose full sets overlap enough."""
+        near = self._joined(edges, self.sets, "sketch")
         fit = F.least("size_item", "size_centre") * 100 >= F.greatest("size_item", "size_centre") * self.percent
         judged = _can_be_similar(self.percent)("sketch_item", "sketch_centre", F.least("size_item", "size_centre"))
         possible = stored(near.where(fit).where(judged).select("item", "centre"), "possible-edges")
         ends = stored(possible.select(F.explode(F.array("item", "centre")).alias("item")).distinct(), "ends")
-        keys = broadcast_if_small(stored(self.sets.join(broadcast_if_small(ends), "item").select("item", "size", "text_key"), "text-keys"))
-        # Any text of a set gives the set; rows that repeat a text are dropped before they are read as shingles.
-        whole = self.texts.select(text_key().alias("text_key"), "text").join(keys, "text_key").dropDuplicates(["item"])
-        full = stored(whole.select("item", "size", _full_set("text").alias("shingles")), "shingles")
+        full = self.full_sets(ends)
         shared = F.size(F.array_intersect("shingles_item", "shingles_centre"))
         union = F.col("size_item") + F.col("size_centre") - shared
         return stored(self._joined(possible, full, "shingles").where(100 * shared >= self.percent * union)
@@ -220,7 +228,7 @@ def _stars(members: DataFrame) -> DataFrame:
 def _apart(members: DataFrame, groups: DataFrame) -> DataFrame:
     """``members`` with their ``group``, of the buckets that have more than one, and the number ``n`` of members there."""
     grouped = members.join(broadcast_if_small(groups), F.col("item") == F.col("node"), "left")
-    known = grouped.select("bucket", "item", F.coalesce("component", "item").alias("group"))
+    known = grouped.select("bucket", "item", "size", F.coalesce("component", "item").alias("group"))
     divided = (known.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("n"))
                .where("low < high").select("bucket", "n"))
     return known.join(broadcast_if_small(stored(divided, "mixed-buckets")), "bucket")
@@ -285,6 +293,97 @@ def _own_centres(apart: DataFrame, sets: DataFrame, percent: int, most: int | No
     return near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most)
 
 
+class _Block:
+    """Members of a bucket, and the groups that links have joined there."""
+
+    def __init__(self, percent: int):
+        self.percent, self.numbers, self.joined, self.parts = percent, {}, np.zeros(0, int), []
+
+    def _numbered(self, groups: pa.Array) -> np.ndarray:
+        found = np.array([self.numbers.setdefault(g, len(self.numbers)) for g in groups.to_pylist()], int)
+        self.joined = np.append(self.joined, np.arange(len(self.joined), len(self.numbers)))
+        return found
+
+    def _read(self, rows: pa.RecordBatch) -> tuple:
+        lists = rows["shingles"]
+        return (rows["item"].to_pylist(), self._numbered(rows["group"]), _sketches(rows["sketch"]),
+                lists.flatten().to_numpy().view(np.uint64), np.diff(lists.offsets.to_numpy()).astype(np.int64))
+
+    def add(self, rows: pa.RecordBatch):
+        self.parts.append(self._read(rows))
+
+    def links(self, rows: pa.RecordBatch):
+        """(a, b) for each of ``rows`` and a similar member of every group that isn't joined with its own yet."""
+        if len(self.parts) > 1:
+            self.parts = [(sum((p[0] for p in self.parts), []), *(np.concatenate(c) for c in list(zip(*self.parts))[1:]))]
+        names, groups, sketches, shingles, sizes = self.parts[0]
+        begins = np.cumsum(sizes) - sizes
+        least, needed = self.percent / 100, _needed(self.percent / 100, sizes, sketches.shape[1])
+        items, own, asked, sets, lengths = self._read(rows)
+        for item, number, sketch, end, size in zip(items, own, asked, np.cumsum(lengths), lengths):
+            fit = (self.joined[groups] != self.joined[number]) & (np.minimum(sizes, size) >= least * np.maximum(sizes, size) - 1e-6)
+            at = np.flatnonzero(fit)
+            at = at[(sketches[at] == sketch).mean(axis=1) >= np.minimum(needed[at], _needed(least, size, len(sketch)))]
+            if not len(at):
+                continue
+            mine = sets[end - size:end]
+            # Shingles are first told by their low bits, which can only add to what is shared.
+            low = np.uint64((1 << min(max(16, int(size * 64).bit_length()), 24)) - 1)
+            there = np.zeros(int(low) + 1, bool)
+            there[mine & low] = True
+            first = np.cumsum(sizes[at]) - sizes[at]
+            whole = shingles[np.arange(sizes[at].sum()) + np.repeat(begins[at] - first, sizes[at])]
+            most = np.add.reduceat(there[whole & low], first, dtype=np.int64)
+            for j in at[100 * most >= self.percent * (size + sizes[at] - most)].tolist():
+                if self.joined[groups[j]] == self.joined[number]:
+                    continue
+                shared = len(np.intersect1d(mine, shingles[begins[j]:begins[j] + sizes[j]], assume_unique=True))
+                if 100 * shared >= self.percent * (size + sizes[j] - shared):
+                    self.joined[self.joined == self.joined[groups[j]]] = self.joined[number]
+                    yield item, names[j]
+
+
+def _joining(percent: int):
+    """Links between members that ask and the others of their block, by their full sets."""
+    def compared(batches):
+        """Rows come sorted by bucket and block, those that ask last; one block is held at a time, without them."""
+        block, name = None, None
+        for batch in batches:
+            keys = np.stack([batch[c].to_numpy(zero_copy_only=False).astype(np.int64) for c in ("bucket", "block", "asks")], axis=1)
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
+            found = []
+            for begin, end in pairwise(cuts):
+                if begin == end:
+                    continue
+                if name != tuple(keys[begin, :2]):
+                    block, name = _Block(percent), tuple(keys[begin, :2])
+                rows = batch.slice(begin, end - begin)
+                if not keys[begin, 2]:
+                    block.add(rows)
+                elif block.parts:
+                    found += block.links(rows)
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*found)], _LINK.names)
+
+    return compared
+
+
+def _remaining_links(apart: DataFrame, asking: DataFrame, corpus: _Corpus, block_rows: int) -> DataFrame:
+    """(a, b) for the members in the stored ``asking``: links that join their groups with all similar ones of their buckets."""
+    asked = stored(apart.join(broadcast_if_small(asking), "item", "left_semi"), "asking-members")
+    buckets = broadcast_if_small(stored(asked.select("bucket").distinct(), "asked-buckets"))
+    met = stored(apart.join(buckets, "bucket", "left_semi"), "asked-members")
+    held = (met.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("size").alias("held"))
+            .select("bucket", F.ceil(F.greatest(F.col("n") / block_rows, F.col("held") / BLOCK_SHINGLES)).cast("int").alias("blocks")))
+    blocks = broadcast_if_small(stored(held, "blocks"))
+    members = met.join(blocks, "bucket").select("bucket", F.pmod(F.xxhash64("item"), "blocks").cast("int").alias("block"), F.lit(0).alias("asks"), "item", "group")
+    all_blocks = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    dealt = members.union(asked.join(blocks, "bucket").select("bucket", all_blocks, F.lit(1).alias("asks"), "item", "group"))
+    full = corpus.full_sets(stored(met.select("item").distinct(), "asked-items")).join(corpus.sets.select("item", "sketch"), "item")
+    return stored(dealt.join(full.select("item", "sketch", "shingles"), "item").repartition("bucket", "block")
+                  .sortWithinPartitions("bucket", "block", "asks").mapInArrow(_joining(corpus.percent), _LINK).distinct(), "links")
+
+
 def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILAR_PERCENT, nearest: int | None = NEAREST,
                   block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``texts`` without ``text``, with ``n_shingles`` and ``group``.
@@ -306,24 +405,27 @@ def similar_texts(texts: DataFrame, bands: int, rows: int, percent: int = SIMILA
                         .select(*carried, "text_key", "signed.*"), "signed-texts")
         sets = stored(signed.where("n_shingles > 0").select(F.col("set_key").alias("item"), "text_key", F.col("n_shingles").alias("size"), "buckets", "sketch")
                       .dropDuplicates(["item"]), "sets")
-        spread = sets.select("item", F.explode("buckets").alias("bucket"))
+        spread = sets.select("item", "size", F.explode("buckets").alias("bucket"))
         shared = stored(spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared-buckets")
         met = stored(spread.join(broadcast_if_small(shared), "bucket"), "met")
         weights = stored(met.groupBy("item").agg(F.sum("n").alias("weight")), "weights")
-        members = met.drop("n").join(broadcast_if_small(weights), "item")
+        members = met.drop("n", "size").join(broadcast_if_small(weights), "item")
 
         corpus = _Corpus(texts, sets, percent)
-        links = corpus.linked(_stars(members))
+        links = corpus.linked(stored(_stars(members), "edges"))
         groups = stored(connected_components(links), "groups")
-        while True:
-            found = corpus.linked(_own_centres(_apart(met.drop("n"), groups), sets, percent, nearest, block_rows))
-            added = not found.isEmpty()
-            if added:
-                links = links.union(found)
-                groups = stored(connected_components(links), "groups")
-            if nearest is None:
+        asking = sets.select("item")
+        while nearest:
+            near = stored(_own_centres(_apart(met, groups).drop("size"), sets, percent, nearest, block_rows).select("item", "centre"), "edges")
+            found = corpus.linked(near)
+            if found.isEmpty():
+                # Members with fewer candidates have been compared with all of them.
+                asking = stored(near.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") >= nearest).select("item"), "asking")
                 break
-            if not added:
-                nearest = None
+            links = links.union(found)
+            groups = stored(connected_components(links), "groups")
+        if not asking.isEmpty():
+            links = links.union(_remaining_links(_apart(met, groups), asking, corpus, block_rows))
+            groups = stored(connected_components(links), "groups")
         grouped = signed.join(broadcast_if_small(groups), F.col("set_key") == F.col("node"), "left")
         return stored(grouped.select(*carried, "n_shingles", F.coalesce("component", "set_key").alias("group")), "similar-texts", result)

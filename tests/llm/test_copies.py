@@ -107,6 +107,33 @@ def test_all_pairs_give_the_same_groups(spark):
     assert groups(1) == groups(None) == [list(range(12 * i, 12 * i + 12)) for i in range(6)]
 
 
+def test_texts_that_are_nearly_similar_are_not_stored_in_pairs(spark, monkeypatch):
+    """Made-up words: 60 texts that overlap by less than 0.8 with each other, but for three pairs."""
+    draw, texts = random.Random(3), []
+    for n in range(57):
+        words = [f"w{i}" for i in range(300)]
+        for place in draw.sample(range(5, 290, 6), 5):
+            words[place] = f"edit{n}-{place}"
+        texts.append(" ".join(words))
+    texts += [t + " and more" for t in texts[:3]]
+    sets = [shingles(t) for t in texts]
+    links = [(a, b) for a, b in combinations(range(60), 2) if 100 * len(sets[a] & sets[b]) >= 88 * len(sets[a] | sets[b])]
+    assert 3 <= len(links) < 60
+    label, rows, kept = components(range(60), links), [], shingled.stored
+
+    def counted(table, name, path=None):
+        found = kept(table, name, path)
+        rows.append(found.count() if "edges" in name or name == "links" else 0)
+        return found
+
+    monkeypatch.setattr(shingled, "stored", counted)
+    table = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    for nearest, block_rows in ((2, 7), (None, 4000)):
+        found = shingled.similar_texts(table, 40, 5, 88, nearest, block_rows).groupBy("group").agg(F.collect_list("id").alias("ids")).collect()
+        assert sorted(sorted(r.ids) for r in found) == sorted([i for i in range(60) if label[i] == low] for low in set(label.values()))
+    assert max(rows) <= 2 * 60
+
+
 def test_helper_columns_keep_columns_of_the_same_name(spark):
     docs = spark.createDataFrame([(1, "a b", "kept"), (2, "a b", "gone"), (3, "c", "kept")], "doc_id long, text string, text_sha256 string")
     for drop in (near_documents.drop_near_duplicates, exact_copies.drop_exact_copies):
