@@ -95,7 +95,9 @@ def swap_names_for_ids(children: DataFrame, parents: DataFrame, links: dict[str,
 
 def resolve_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Placement dimension rows of the export with campaign and vendor names swapped for their ids."""
-    dims = with_surrogate_ids(dimension_rows(prepare_export(spark, base_dir)))
+    # The dimension is read three times, by the placements and both of their parents: work it out once.
+    names = materialize(prepare_export(spark, base_dir).select("placement", "campaign", "vendor").distinct())
+    dims = with_surrogate_ids(dimension_rows(names))
     placements = dims.where(F.col("level") == "placement").select(
         F.col("id").alias("placement_id"), F.col("name").alias("placement"), "campaign", "vendor")
     resolved, _ = swap_names_for_ids(placements, dims, {"campaign": "campaign", "vendor": "vendor"})

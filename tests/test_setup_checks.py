@@ -86,6 +86,11 @@ def test_foreign_keys_point_at_parents(spark, tiny_dir):
         assert r.vendor_id == (None if p.vendor is None else ids[("vendor", p.vendor)])
 
 
+def test_foreign_keys_price_delivery_once(spark, tiny_dir):
+    """The result reads the names of the export, not delivery again for each parent."""
+    assert not [f for f in changesets.resolve_foreign_keys(spark, tiny_dir).inputFiles() if "ad_delivery" in f]
+
+
 def test_date_repairs_move_placement_dates(spark):
     dictionary = spark.createDataFrame([("p1", dt.date(2024, 1, 1)), ("p2", dt.date(2024, 2, 1)), (None, None)],
                                        "placement_name string, placement_date date")
