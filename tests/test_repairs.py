@@ -47,6 +47,13 @@ def test_repairs_end_without_new_rules_and_keep_all_rows(spark, tiny_dir):
     assert days(t.ad_delivery).exceptAll(days(facts)).isEmpty()
 
 
+def test_later_turns_price_the_repaired_delivery_as_stored(spark, tiny_dir, monkeypatch):
+    read, costed = [], repairs.costed
+    monkeypatch.setattr(repairs, "costed", lambda delivery, *rest: read.append(delivery.inputFiles()) or costed(delivery, *rest))
+    repairs.repaired_delivery(Tables(spark, tiny_dir))
+    assert len(read) > 1 and not [f for files in read[1:] for f in files if "ad_delivery" in f]
+
+
 def test_every_check_reaches_the_log(spark, tiny_dir):
     log = repairs.analyze_and_repair(spark, tiny_dir).groupBy("kind", "check").count().collect()
     assert {r.check for r in log if r.kind == "finding"} >= {
