@@ -28,7 +28,7 @@ from .shingles import mixed, text_key
 REACH = 3
 PORTION_BYTES = 1 << 18
 _FIELDS = ["paragraph", "paragraph_end", "place", "start", "end", "words", "digest"]
-_PIECES = T.ArrayType(T.StructType([T.StructField(f, T.LongType() if f == "digest" else T.IntegerType()) for f in _FIELDS]))
+_PIECES = T.StructType([T.StructField("text_key", T.BinaryType()), *(T.StructField(f, T.LongType() if f == "digest" else T.IntegerType()) for f in _FIELDS)])
 
 
 def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,17 +121,26 @@ def _pieces_of(texts: pa.Array, least_words: int) -> pa.ListArray:
 _ARROW_PIECES = pa.list_(pa.struct([(f, pa.int64() if f == "digest" else pa.int32()) for f in _FIELDS]))
 
 
-def _pieces(least_words: int):
-    @F.arrow_udf(_PIECES)
-    def cut(texts: pa.Array) -> pa.Array:
-        if not len(texts):
-            return pa.array([], _ARROW_PIECES)
-        texts = pc.fill_null(texts.cast(pa.string()), "")
-        begins = _bytes(texts)[1]
-        bounds = sorted({0, len(texts), *np.searchsorted(begins, np.arange(PORTION_BYTES, begins[-1], PORTION_BYTES)).tolist()})
-        return pa.concat_arrays([_pieces_of(texts.slice(a, b - a), least_words) for a, b in pairwise(bounds)])
+def _pieces(texts: DataFrame, least_words: int, columns: list[str]) -> DataFrame:
+    """One row per piece of the ``texts`` (text_key, text), with some of text_key and `_FIELDS`.
 
-    return cut
+    Pieces are handed on portion by portion, so memory doesn't grow with a batch.
+    An explode of a column of pieces would cut each text twice: once to see whether it has any.
+    """
+    def cut(batches):
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            texts = pc.fill_null(batch["text"].cast(pa.string()), "")
+            begins = _bytes(texts)[1]
+            bounds = sorted({0, len(texts), *np.searchsorted(begins, np.arange(PORTION_BYTES, begins[-1], PORTION_BYTES)).tolist()})
+            for a, b in pairwise(bounds):
+                found = _pieces_of(texts.slice(a, b - a), least_words)
+                keys = batch["text_key"].slice(a, b - a).take(pc.list_parent_indices(found))
+                parts = dict(zip(["text_key", *_FIELDS], [keys, *found.flatten().flatten()]))
+                yield pa.RecordBatch.from_arrays([parts[c] for c in columns], columns)
+
+    return texts.select("text_key", "text").mapInArrow(cut, T.StructType([_PIECES[c] for c in columns]))
 
 
 @F.arrow_udf(T.ArrayType(T.StringType()))
@@ -148,12 +157,10 @@ def recurring_passages(docs: DataFrame, least_words: int) -> DataFrame:
     Up to a few words at either end of a passage may be missing from its span.
     Equal rows give equal passages; null texts have none.
     """
-    # The key is worked out below the explode: once per text, not once per piece.
-    pieces = (docs.select(text_key().alias("text_key"), _pieces(least_words)("text").alias("pieces"))
-              .select("text_key", F.explode("pieces").alias("piece")).select("text_key", "piece.*"))
-    often = stored(pieces.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1"), "recurring-pieces")
+    texts = docs.select(text_key().alias("text_key"), "text")
+    often = stored(_pieces(texts, least_words, ["digest"]).groupBy("digest").agg(F.count("*").alias("n")).where("n > 1"), "recurring-pieces")
     # Copies of a text have the same pieces: one of each is enough to find the runs.
-    shared = (pieces.join(broadcast_if_small(often), "digest").repartition("text_key", "paragraph")
+    shared = (_pieces(texts, least_words, _PIECES.names).join(broadcast_if_small(often), "digest").repartition("text_key", "paragraph")
               .dropDuplicates(["text_key", "paragraph", "place"]))
     order = Window.partitionBy("text_key", "paragraph").orderBy("place")
     fresh = ~((F.lag("place").over(order) == F.col("place") - 1) & (F.lag("n").over(order) == F.col("n")))

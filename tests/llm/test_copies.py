@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.llm import archives, exact_copies, near_documents, near_vectors, paragraphs, shingles as shingled
+from spendlens.llm import archives, exact_copies, near_documents, near_vectors, paragraphs, passages, shingles as shingled
 
 DOCS = "doc_id long, text string, kept string, item int"
 
@@ -227,6 +227,20 @@ def test_passages_inside_other_lines(spark):
     assert {r.removed for r in found if r.doc_id % 3 == 1} == {True}
 
 
+def test_texts_are_cut_into_pieces_once_per_reading(spark, monkeypatch):
+    plans, kept = {}, passages.stored
+
+    def noted(table, name, path=None):
+        plans[name] = table._jdf.queryExecution().optimizedPlan().toString()
+        return kept(table, name, path)
+
+    monkeypatch.setattr(passages, "stored", noted)
+    text = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, t, "k", 1) for i, t in enumerate([text, None, "", f"{text} end"])], DOCS)
+    assert {r.doc_id for r in passages.recurring_passages(docs, 20).collect()} == {0, 3}
+    assert [len(re.findall("ArrowEvalPython|MapInArrow", plans[name])) for name in ("recurring-pieces", "places")] == [1, 1]
+
+
 def test_near_vectors_equal_brute_force(spark):
     draw = np.random.default_rng(6)
     rows, label = [], {}
