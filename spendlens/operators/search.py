@@ -16,12 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import word_tokens
-from ..session import bounded_side
+from ..session import bounded_side, stored
 
 # Numbers that count extra in keyword search: more than five digits, leading 2.
 LONG_NUMBER = r"^2[0-9]{5,}$"
 LONG_NUMBER_BONUS = 6
 
+# Words, or meetings of a query's term with a document, that one task sums up in memory.
+SUMMED_PER_TASK = 1 << 20
+
 BM25_K1 = 1.5
 BM25_B = 0.75
 IDF_EPSILON = 1e-6
@@ -62,18 +65,29 @@ def top_k(scores: DataFrame, k: int, group: str = "item_id", score: str = "score
             .withColumn("rank", F.col("rank").cast("int")))
 
 
+def parts_for(rows: float) -> int:
+    """Parts in which so many rows are summed up without spilling, however few bytes they are shuffled as."""
+    return max(1, math.ceil(rows / SUMMED_PER_TASK))
+
+
 def asked_postings(doc_post: DataFrame, query_post: DataFrame) -> DataFrame:
     """The postings of terms that queries ask for, dealt by document.
 
     Sums per query and document then need no further shuffle, in which a common
-    term would have a row for every query and document.
+    term would have a row for every query and document.  There are as many parts
+    as those rows need, not the few that the postings themselves would fill.
     """
-    return doc_post.join(bounded_side(query_post.select("term").distinct()), "term", "left_semi").repartition("doc_id")
+    spark = doc_post.sparkSession
+    asking = bounded_side(query_post.groupBy("term").agg(F.count("*").alias("_asking")))
+    asked = stored(doc_post.join(asking, "term"), "asked-postings")
+    hits = asked.agg(F.sum("_asking")).first()[0] or 0
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), parts_for(hits))
+    return asked.drop("_asking").repartition(parts, "doc_id")
 
 
 def keyword_scores(doc_post: DataFrame, query_post: DataFrame) -> DataFrame:
     """Distinct shared words per (item_id, doc_id), long numbers counting extra."""
-    hits = asked_postings(doc_post.select("doc_id", "term"), query_post).join(query_post.select("item_id", "term"), "term")
+    hits = asked_postings(doc_post.select("doc_id", "term"), query_post).join(bounded_side(query_post.select("item_id", "term")), "term")
     points = F.when(F.col("term").rlike(LONG_NUMBER), 1 + LONG_NUMBER_BONUS).otherwise(1)
     return hits.groupBy("item_id", "doc_id").agg(F.sum(points).cast("long").alias("score"))
 
@@ -107,9 +121,10 @@ def cosine_scores(weights: DataFrame, query_post: DataFrame, df: DataFrame, n_do
     q = bounded_side(query_post.join(df, "term").select("item_id", "term", (F.col("qtf") * idf).alias("qw")))
     q_norm = bounded_side(q.groupBy("item_id").agg(F.sqrt(F.sum(F.col("qw") * F.col("qw"))).alias("qn")))
     d_norm = weights.groupBy("doc_id").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("dn"))
-    dots = (asked_postings(weights, query_post).join(q, "term").groupBy("item_id", "doc_id")
-            .agg(F.sum(F.col("qw") * F.col("weight")).alias("dot")))
-    scored = dots.join(q_norm, "item_id").join(d_norm, "doc_id")
+    # Norms join the postings, which are far fewer than the pairs of queries and documents.
+    dots = (asked_postings(weights, query_post).join(d_norm, "doc_id").join(q, "term").groupBy("item_id", "doc_id")
+            .agg(F.sum(F.col("qw") * F.col("weight")).alias("dot"), F.max("dn").alias("dn")))
+    scored = dots.join(q_norm, "item_id")
     score = F.try_divide(F.col("dot"), F.col("qn") * F.col("dn"))
     return scored.select("item_id", "doc_id", score.alias("score")).where(F.col("score") > 0)
 

@@ -27,12 +27,12 @@ class Corpus:
 
     def __init__(self, documents: DataFrame):
         tokens = s.tokenized(documents)
-        # Dealt by document, so that sums over its terms are nearly done before they are shuffled.
-        self.postings = stored(s.postings(tokens.repartition("doc_id")), "postings")
         lengths = stored(s.lengths(tokens), "lengths")
         self.lengths = broadcast_if_small(lengths)
-        self.df = broadcast_if_small(stored(s.document_frequency(self.postings), "document-frequency"))
         self.n_docs, self.avg_len = s.corpus_stats(lengths)
+        # Dealt by document, so that sums over its terms are nearly done before they are shuffled.
+        self.postings = stored(s.postings(tokens.repartition(s.parts_for(self.n_docs * self.avg_len), "doc_id")), "postings")
+        self.df = broadcast_if_small(stored(s.document_frequency(self.postings), "document-frequency"))
 
 
 def _queries(benchmark: DataFrame) -> DataFrame:
