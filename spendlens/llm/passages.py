@@ -12,6 +12,7 @@ paragraphs nearly always share one: their edges are cuts too.
 
 from __future__ import annotations
 
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -27,6 +28,8 @@ from .shingles import mixed, text_key
 #: A cut is the smallest hash among this many words on either side; pieces have about twice as many words.
 REACH = 3
 PORTION_BYTES = 1 << 18
+#: Letters of a word whose hashes are looked up; those further on are worked out.
+LONG_WORD = 32
 _FIELDS = ["paragraph", "paragraph_end", "place", "start", "end", "words", "digest"]
 _PIECES = T.StructType([T.StructField("text_key", T.BinaryType()), *(T.StructField(f, T.LongType() if f == "digest" else T.IntegerType()) for f in _FIELDS)])
 
@@ -38,6 +41,14 @@ def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, begins - begins[0]
 
 
+@cache
+def _letter_hashes() -> np.ndarray:
+    """The hash of each byte at each of the first places of a word.  A to Z count as lower case."""
+    low = np.arange(256, dtype=np.uint64)
+    low[65:91] += np.uint64(32)
+    return mixed(low + (np.arange(LONG_WORD, dtype=np.uint64) << np.uint64(8))[:, None]).ravel()
+
+
 def _words(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
     """Start, end and hash of each word, and its text and line.  A to Z count as lower case."""
     letter = (data != 32) & ((data < 9) | (data > 13))
@@ -46,14 +57,18 @@ def _words(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
     first = begins[:-1][begins[:-1] < len(data)]
     fresh[first] = letter[first]
     starts, used = np.flatnonzero(fresh), np.flatnonzero(letter)
-    at = np.searchsorted(used, starts)
+    at = np.flatnonzero(fresh[used])
     lengths = np.diff(np.append(at, len(used)))
     within = np.arange(len(used)) - np.repeat(at, lengths)
-    low = data[used].astype(np.uint64)
-    low[(low >= 65) & (low <= 90)] += np.uint64(32)
-    hashes = np.add.reduceat(mixed(low + (within.astype(np.uint64) << np.uint64(8))), at) if len(at) else low
-    return (starts, starts + lengths, hashes, np.searchsorted(begins, starts, "right") - 1,
-            np.cumsum((data == 10) | (data == 13))[starts])
+    letters = _letter_hashes()[np.minimum(within, LONG_WORD - 1) * 256 + data[used]]
+    if len(far := np.flatnonzero(within >= LONG_WORD)):
+        low = data[used[far]].astype(np.uint64)
+        low[(low >= 65) & (low <= 90)] += np.uint64(32)
+        letters[far] = mixed(low + (within[far].astype(np.uint64) << np.uint64(8)))
+    hashes = np.add.reduceat(letters, at) if len(at) else letters
+    text = np.repeat(np.arange(len(begins) - 1), np.diff(np.searchsorted(starts, begins)))
+    line_ends = np.searchsorted(starts, np.flatnonzero((data == 10) | (data == 13)))
+    return starts, starts + lengths, hashes, text, np.cumsum(np.bincount(line_ends, minlength=len(starts) + 1))[:len(starts)]
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -80,19 +95,18 @@ def _paragraphs(text: np.ndarray, line: np.ndarray, least_words: int) -> tuple[n
 
 def _cuts(hashes: np.ndarray, paragraph: np.ndarray) -> np.ndarray:
     """The words at which pieces begin; the first word of a paragraph always does."""
-    def beside(values, by, missing):
-        """The value ``by`` words further on, or ``missing`` beyond the paragraph's end."""
-        moved, same = np.roll(values, -by), np.roll(paragraph, -by) == paragraph
-        same[(len(same) - by if by > 0 else 0):(len(same) if by > 0 else -by)] = False
-        return np.where(same, moved, np.uint64(missing))
-
-    pairs = mixed(hashes * np.uint64(3) + beside(hashes, 1, 0))
+    following = np.zeros_like(hashes)
+    same = paragraph[1:] == paragraph[:-1]
+    following[:-1][same] = hashes[1:][same]
+    pairs = mixed(hashes * np.uint64(3) + following)
     lowest = np.ones(len(pairs), bool)
-    for by in range(1, REACH + 1):
-        lowest &= (pairs < beside(pairs, -by, 2**64 - 1)) & (pairs <= beside(pairs, by, 2**64 - 1))
-    lowest |= pairs == beside(pairs, -1, 0)  # a word said over and over has no smallest hash: each is a piece
+    for by in range(1, min(REACH, len(pairs) - 1) + 1):
+        apart = paragraph[by:] != paragraph[:-by]
+        lowest[by:] &= apart | (pairs[by:] < pairs[:-by])
+        lowest[:-by] &= apart | (pairs[:-by] <= pairs[by:])
+    # A word said over and over has no smallest hash: each is a piece.
+    lowest[1:] |= ~same | (pairs[1:] == pairs[:-1])
     lowest[0] = True
-    lowest[1:] |= paragraph[1:] != paragraph[:-1]
     return np.flatnonzero(lowest)
 
 
@@ -104,8 +118,10 @@ def _pieces_of(texts: pa.Array, least_words: int) -> pa.ListArray:
         start, end, hashes, text, paragraph = (c[enough] for c in (start, end, hashes, text, paragraph))
     if not len(start):
         return pa.array([[]] * len(texts), _ARROW_PIECES)
-    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    start, end = (characters[c] - characters[begins[text]] for c in (start, end))
+    if data.max() >= 128:
+        characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        start, end, begins = characters[start], characters[end], characters[begins]
+    start, end = start - begins[text], end - begins[text]
     cuts = _cuts(hashes, paragraph)
     last = np.append(cuts[1:], len(hashes)) - 1
     within = np.arange(len(hashes)) - np.repeat(cuts, last - cuts + 1)
@@ -121,9 +137,10 @@ def _pieces_of(texts: pa.Array, least_words: int) -> pa.ListArray:
 _ARROW_PIECES = pa.list_(pa.struct([(f, pa.int64() if f == "digest" else pa.int32()) for f in _FIELDS]))
 
 
-def _pieces(texts: DataFrame, least_words: int, columns: list[str]) -> DataFrame:
+def _pieces(texts: DataFrame, least_words: int, columns: list[str], once: bool = False) -> DataFrame:
     """One row per piece of the ``texts`` (text_key, text), with some of text_key and `_FIELDS`.
 
+    With ``once``, only the first of the copies of a text that lie close together is cut.
     Pieces are handed on portion by portion, so memory doesn't grow with a batch.
     An explode of a column of pieces would cut each text twice: once to see whether it has any.
     """
@@ -131,6 +148,9 @@ def _pieces(texts: DataFrame, least_words: int, columns: list[str]) -> DataFrame
         for batch in batches:
             if not batch.num_rows:
                 continue
+            if once:
+                first = np.unique(batch["text_key"].dictionary_encode().indices.to_numpy(), return_index=True)[1]
+                batch = batch if len(first) == batch.num_rows else batch.take(pa.array(first))
             texts = pc.fill_null(batch["text"].cast(pa.string()), "")
             begins = _bytes(texts)[1]
             bounds = sorted({0, len(texts), *np.searchsorted(begins, np.arange(PORTION_BYTES, begins[-1], PORTION_BYTES)).tolist()})
@@ -159,21 +179,22 @@ def recurring_passages(docs: DataFrame, least_words: int) -> DataFrame:
     """
     texts = docs.select(text_key().alias("text_key"), "text")
     often = stored(_pieces(texts, least_words, ["digest"]).groupBy("digest").agg(F.count("*").alias("n")).where("n > 1"), "recurring-pieces")
-    # Copies of a text have the same pieces: one of each is enough to find the runs.
-    shared = (_pieces(texts, least_words, _PIECES.names).join(broadcast_if_small(often), "digest").repartition("text_key", "paragraph")
-              .dropDuplicates(["text_key", "paragraph", "place"]))
+    shared = _pieces(texts, least_words, _PIECES.names, once=True).join(broadcast_if_small(often), "digest").repartition("text_key", "paragraph")
     order = Window.partitionBy("text_key", "paragraph").orderBy("place")
-    fresh = ~((F.lag("place").over(order) == F.col("place") - 1) & (F.lag("n").over(order) == F.col("n")))
-    runs = (shared.withColumn("fresh", F.coalesce(fresh, F.lit(True)).cast("int")).withColumn("run", F.sum("fresh").over(order))
-            .groupBy("text_key", "paragraph", "paragraph_end", "run")
+    # Copies of a text have the same pieces: one of each is enough to find the runs.
+    before = shared.withColumn("last_place", F.lag("place").over(order)).withColumn("last_n", F.lag("n").over(order))
+    fresh = ~((F.col("last_place") == F.col("place") - 1) & (F.col("last_n") == F.col("n")))
+    runs = (before.where("last_place is null or last_place < place").withColumn("fresh", F.coalesce(fresh, F.lit(True)).cast("int"))
+            .withColumn("run", F.sum("fresh").over(order)).groupBy("text_key", "paragraph", "paragraph_end", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words")))
     passage = (F.col("words") >= least_words) & ((F.col("start") > F.col("paragraph")) | (F.col("end") < F.col("paragraph_end")))
     whole = F.struct("paragraph", F.col("paragraph").alias("start"), F.col("paragraph_end").alias("end"), F.lit(False).alias("inside"))
     inner = F.when(passage, F.struct("paragraph", "start", "end", F.lit(True).alias("inside")))
-    # The places of one text: their number is bounded by its length.
+    # The places of one text: their number is bounded by its length.  Lists of numbers take a quarter of the room of structs.
     places = stored(runs.select("text_key", F.explode(F.array_compact(F.array(whole, inner))).alias("place"))
-                    .groupBy("text_key").agg(F.collect_set("place").alias("places")), "places")
+                    .groupBy("text_key").agg(F.collect_set("place").alias("places"))
+                    .select("text_key", *[F.col("places")[c].alias(c) for c in ("paragraph", "start", "end", "inside")]), "places")
     found = docs.select("doc_id", "text", text_key().alias("text_key")).join(broadcast_if_small(places), "text_key")
-    cut = found.select("doc_id", "text_key", F.explode(F.arrays_zip("places", _cut_out("text", "places.start", "places.end").alias("text"))).alias("p"))
-    return stored(cut.select("doc_id", "p.places.start", "p.places.end", "p.text", "p.places.inside",
-                             F.xxhash64("text_key", "p.places.paragraph").alias("around")), "passages")
+    cut = found.select("doc_id", "text_key", F.explode(F.arrays_zip(
+        "paragraph", "start", "end", "inside", _cut_out("text", "start", "end").alias("text"))).alias("p"))
+    return stored(cut.select("doc_id", "p.start", "p.end", "p.text", "p.inside", F.xxhash64("text_key", "p.paragraph").alias("around")), "passages")

@@ -304,3 +304,16 @@ def test_archives_round_trip_and_pushed_filters(spark, tmp_path):
     revisits = archives.read_archives(spark, path, payload=False).where("record_type = 'revisit' and target_uri like 'http://a.example/3%'")
     assert "Filter (" not in revisits._jdf.queryExecution().executedPlan().toString()
     assert [r.target_uri for r in revisits.collect()] == ["http://a.example/3%20x"]
+
+
+def test_members_compared_with_all_candidates_are_not_asked_again(spark, monkeypatch):
+    """Made-up words: a chain of texts that each change a little more, so that one centre doesn't reach all."""
+    turns, kept = [], shingled._own_centres
+    monkeypatch.setattr(shingled, "_own_centres", lambda *given: turns.append(1) or kept(*given))
+    words, texts = [f"w{i}" for i in range(120)], []
+    for step in range(40):
+        words[step * 3] = f"x{step}"
+        texts.append(" ".join(words))
+    found = shingled.similar_texts(spark.createDataFrame(list(enumerate(texts)), "i int, text string").coalesce(1), 16, 3, nearest=100).collect()
+    assert len(found) == 40 and len({r.group for r in found}) == 1
+    assert len(turns) == 1
