@@ -101,8 +101,6 @@ def test_components_of_a_long_chain(spark):
 
 def test_facts_are_dealt_out_before_cells_are_summed(spark):
     """Nearly every row is a cell of its own, so tasks that read facts can't hold the sums."""
-    from spendlens.plans import quality
-
     facts = spark.createDataFrame([("AdServer_a", "v", "p", "2024-01-01", 9.0), ("b", "v", "p", "2024-01-01", 1.0)],
                                   "source_key string, vendor string, placement string, day string, clicks double")
     facts = facts.selectExpr("*", "0D as impressions", "0D as net_cost", "0D as video_views", "0D as views_100")
